@@ -156,3 +156,30 @@ def run_redelivered_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_late_rows_behind_watermark(spark: SparkSession, tables: str, delay_s: float = 600) -> DataFrame:
     return monitoring.late_rows(entity_records(spark, tables, topics=None, distinct=False), delay_s)
+
+
+LANDED_TABLES = ("topic_records", "order_records", "change_feed")
+
+
+def landed_records(spark: SparkSession, tables: str, names: Sequence[str] = LANDED_TABLES) -> DataFrame:
+    """All landed topic tables as one feed of raw records (positions may repeat)."""
+    from ..sources.topics import read_landed
+    parts = [read_landed(spark, table_path(tables, n)) for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_partition_offset_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    return monitoring.partition_offset_ranges(landed_records(spark, tables))
+
+
+def report_gaps(spark: SparkSession, tables: str, names: Sequence[str] = LANDED_TABLES) -> list:
+    """Topic partitions of the landed tables that miss offsets, printed before a job runs."""
+    ranges = monitoring.partition_offset_ranges(landed_records(spark, tables, names))
+    gaps = monitoring.partitions_with_gaps(ranges).collect()
+    for r in gaps:
+        print(f"landed data incomplete: {r.topic}[{r.partition}] misses {r.gaps} of offsets "
+              f"{r.min_offset}..{r.max_offset}")
+    return gaps

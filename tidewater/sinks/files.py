@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 FORMATS = ("parquet", "json", "csv")
 
+# CSV keeps text exactly: a header line, and no trimming of leading or trailing spaces.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -48,7 +51,7 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
         return False
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**CSV_OPTIONS)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(f"{folder}/data/batch_id={int(batch_id)}")
@@ -63,5 +66,5 @@ def read_committed(spark: SparkSession, folder: str, schema, fmt: str = "parquet
         return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_OPTIONS)
     return reader.load([f"{folder}/data/batch_id={b}" for b in batches])

@@ -34,8 +34,10 @@ def users_change_events(raw: DataFrame, tables=USERS_TABLE) -> DataFrame:
 
 def start_change_relay(raw: DataFrame, sink: str, checkpoint: str, delay: str = "24 hours",
                        available_now: bool = True) -> StreamingQuery:
-    events = users_change_events(raw).withColumn("event_hash", F.sha2(F.col("value"), 256))
-    unique = events.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["event_hash"])
+    # Redeliveries repeat the event text; its hash is remembered for ``delay`` of arrival time.
+    events = (users_change_events(raw).withColumn("event_hash", F.sha2(F.col("value"), 256))
+              .withColumn("_arrival", F.current_timestamp()))
+    unique = events.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(["event_hash"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = (batch.select(*RELAY_COLUMNS).repartition("id")
