@@ -57,6 +57,18 @@ def strict_parse(value: str | Column, fields: Sequence[str]) -> tuple[Column, Co
     return parsed, is_object
 
 
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` as column ``name``, computed exactly once per row.
+
+    A filter on a decoded field would otherwise be pushed below the
+    projection with the parser inlined, so every message would be parsed
+    twice.  Producing the value from a one-element ``inline`` (a Generate
+    node) stops that pushdown; the generator itself is trivial and runs in
+    the same code-generated stage.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def strict_fields(df: DataFrame, fields: Sequence[str] = ENTITY_FIELDS, value: str = "value",
                   keep_flag: bool = True) -> DataFrame:
     """Add one text column per field, ``message`` and (optionally) ``is_object``.
@@ -66,7 +78,8 @@ def strict_fields(df: DataFrame, fields: Sequence[str] = ENTITY_FIELDS, value: s
     ``message`` = the text; a null value gives nulls throughout.
     """
     parsed, is_object = strict_parse(value, fields)
-    out = df.withColumn("_parsed", parsed).withColumn("is_object", is_object)
+    out = parse_once(df, F.struct(parsed.alias("p"), is_object.alias("o")), "_decoded")
+    out = out.withColumn("_parsed", F.col("_decoded.p")).withColumn("is_object", F.col("_decoded.o")).drop("_decoded")
     cols = {f: F.when(F.col("is_object"), F.col("_parsed")[f]) for f in fields}
     cols["message"] = F.when(F.col(value).isNotNull() & ~F.col("is_object"), F.col(value))
     out = out.withColumns(cols).drop("_parsed")
@@ -93,11 +106,13 @@ def lenient_field(value: str | Column, name: str) -> Column:
 def lenient_fields(df: DataFrame, fields: Sequence[str] = ENTITY_FIELDS, value: str = "value",
                    keep_flag: bool = True) -> DataFrame:
     """Add one text column per field by the text scan, plus ``message`` and ``is_object``."""
-    scanned = lenient_is_scanned(value)
-    out = df.withColumn("is_object", F.coalesce(scanned, F.lit(False)))
-    cols = {f: F.when(F.col("is_object"), lenient_field(value, f)) for f in fields}
-    cols["message"] = F.when(F.col(value).isNotNull() & ~F.col("is_object"), F.col(value))
-    out = out.withColumns(cols)
+    scanned = F.coalesce(lenient_is_scanned(value), F.lit(False))
+    found = F.struct(*[F.when(scanned, lenient_field(value, f)).alias(f) for f in fields], scanned.alias("is_object"))
+    out = parse_once(df, found, "_scan")
+    cols = {f: F.col("_scan")[f] for f in fields}
+    cols["is_object"] = F.col("_scan.is_object")
+    cols["message"] = F.when(F.col(value).isNotNull() & ~F.col("_scan.is_object"), F.col(value))
+    out = out.withColumns(cols).drop("_scan")
     return out if keep_flag else out.drop("is_object")
 
 

@@ -106,20 +106,18 @@ def enrich_current(routed: DataFrame) -> DataFrame:
 def state_as_of(routed: DataFrame, as_of: Column | str | None = None, retention_s: int = 3600) -> DataFrame:
     """The live enrichment state at ``as_of``: users and addresses younger than the retention.
 
-    ``as_of`` defaults to the greatest event_time of ``routed`` (a scalar
-    subquery).  Only records in ``(as_of - retention, as_of]`` can be live, so
-    they are filtered before the aggregation; a literal ``as_of`` reaches the
-    Parquet scan as a pushed filter.
+    ``as_of`` defaults to the greatest event_time of ``routed``, computed
+    once up front.  Only records in ``(as_of - retention, as_of]`` can be
+    live, so they are filtered before the aggregation; with a known instant
+    the time filter reaches the Parquet scan and skips older row groups.
     """
     if as_of is None:
-        as_of_col = routed.select(F.max("event_time")).scalar()
-    elif isinstance(as_of, str):
-        as_of_col = F.lit(as_of).cast("timestamp")
-    else:
-        as_of_col = as_of
-    r_us = retention_s * SECOND_US
-    t = F.unix_micros("event_time")
-    live = routed.filter((F.col("event_time") <= as_of_col) & (F.unix_micros(as_of_col) - t < r_us))
+        as_of = routed.agg(F.max("event_time")).first()[0]
+        if as_of is None:
+            return routed.sparkSession.createDataFrame([], _enriched_schema(routed))
+    as_of_col = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
+    live = routed.filter((F.col("event_time") <= as_of_col)
+                         & (F.col("event_time") > as_of_col - F.expr(f"make_dt_interval(0, 0, 0, {retention_s})")))
     entry = F.when(_is_address(), F.struct("event_time", "topic", "partition", "offset", "entity"))
     agg = (live.groupBy("user_id")
            .agg(F.max_by(F.when(_is_user(), F.col("entity")), F.when(_is_user(), _position())).alias("user"),
@@ -128,6 +126,12 @@ def state_as_of(routed: DataFrame, as_of: Column | str | None = None, retention_
     return agg.select(*_enriched_row(F.col("user"), _ordered_entities(F.col("entries")), as_of_col))
 
 
+def _enriched_schema(routed: DataFrame):
+    empty = routed.limit(0).groupBy("user_id").agg(F.first("entity").alias("user"),
+                                                    F.collect_list("entity").alias("addresses"))
+    return empty.select(*_enriched_row(F.col("user"), F.col("addresses"), F.current_timestamp())).schema
+
+
 def _bucket_range(t: str, lo_us: int, hi_us: int, width_us: int) -> Column:
     """Buckets ``(t + lo) div width`` to ``(t + hi) div width`` as an array, for explode."""
     return F.expr(f"sequence(({t} + {lo_us}) div {width_us}, ({t} + {hi_us}) div {width_us})")

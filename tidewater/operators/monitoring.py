@@ -105,11 +105,12 @@ def top_users_by_addresses(routed: DataFrame, n: int = 10) -> DataFrame:
 def hot_keys(routed: DataFrame, threshold: float = 0.01, key: str = "user_id") -> DataFrame:
     """Keys holding at least ``threshold`` of the records, with their share.
 
-    Exact counts per key with map-side combining; the total is a scalar
-    subquery over the same input.
+    Exact counts per key with map-side combining; the total is the sum of
+    those counts, a scalar subquery over the same aggregate (its exchange is
+    reused, so the input is read once).
     """
     counts = routed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = routed.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("n")).scalar()
     return (counts.withColumn("share", F.col("n") / total)
             .filter(F.col("share") >= threshold)
             .select(key, "share"))

@@ -31,7 +31,21 @@ def read_landed(spark: SparkSession, path: str, topics: Iterable[str] | None = N
     wanted = _unique(topics)
     if wanted is not None:
         df = df.filter(F.col("topic").isin(wanted))
-    return df
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-record work (decoding) at least the cluster's default parallelism.
+
+    A landed table stored as fewer splits than cores (one large row group)
+    would otherwise be decoded by a handful of tasks; it is then dealt out
+    round-robin.  A table already read by enough tasks is left as it is, so
+    large inputs pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
