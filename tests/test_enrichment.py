@@ -155,3 +155,11 @@ def test_exact_gap_suppresses(spark):
     got = [_seconds(r.event_time) for r in debounce.debounce_latest(df, "user_id", gap_s=60).orderBy("event_time")
            .collect()]
     assert got == [60, 121]
+
+
+@pytest.mark.parametrize("bucket_s", [None, 7, 45, 100])
+@pytest.mark.parametrize("reemit,expected", [(True, DEBOUNCED), (False, DEBOUNCED_NO_REEMIT)])
+def test_fused_enrichment_and_debounce(routed, reemit, expected, bucket_s):
+    rows = enrich.enrich_debounced(routed, 30, 3600, 60, reemit=reemit, bucket_s=bucket_s).collect()
+    got = sorted((r.user_id, _seconds(r.emitted_at), [a.address_id for a in r.addresses]) for r in rows)
+    assert got == sorted((k, s, a) for k, v in expected.items() for s, a in v)

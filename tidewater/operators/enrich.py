@@ -19,9 +19,8 @@ Scale design
   ``retention`` of a key.  Triggers are partitioned by ``(user_id, bucket)``,
   where a bucket is a span of event time, and state records are copied into
   the buckets whose triggers can still see them.  A hot key is therefore split
-  over time instead of landing in one task, and every window frame is bounded
-  by the retention.  Address lists are aggregated per ``(user_id, bucket)``
-  and joined to the triggers on the same partitioning.
+  over time instead of landing in one task, and a running window never spans
+  more than one bucket plus the retention before it.
 """
 
 from __future__ import annotations
@@ -141,83 +140,115 @@ def _own_bucket(t: str, width_us: int) -> Column:
     return F.expr(f"{t} div {width_us}")
 
 
-def enrich_history(routed: DataFrame, delay_s: float = 30, retention_s: float = 3600,
-                   reemit: bool = True, bucket_s: float | None = None,
-                   keep_trigger: bool = False) -> DataFrame:
-    """As of each event, the user with every address seen so far.
-
-    Every user or address record is a trigger at its event_time; with
-    ``reemit`` each user record also sets a timer at event_time + ``delay_s``
-    (equal instants of a key merge; a timer sorts after all records at its
-    instant).  A trigger emits a row when the key's latest user record up to
-    that point is younger than ``retention_s``; the row lists the key's address
-    records up to that point that are younger than the retention, in order.
+def _live_triggers(routed: DataFrame, delay_s: float, retention_s: float, reemit: bool,
+                   bucket_s: float | None, lookahead_s: float = 0) -> tuple[DataFrame, Window]:
+    """Triggers with a live user, partitioned by ``(user_id, bucket)``, before the output projection.
 
-    ``bucket_s`` (default: the retention) is the time span of one partition
-    of a key.  With ``keep_trigger`` the trigger's order columns
-    ``TRIGGER_ORDER`` are kept for downstream ordering.
+    One ``explode`` turns each record into its trigger row, its timer row and
+    its copies for the buckets that can still see it; one exchange on
+    ``(user_id, bucket)``; one sort; running windows carry the latest user
+    (``_user``) and the address list (``_seen``) forward.  With
+    ``lookahead_s`` each partition also holds the triggers of the first
+    ``lookahead_s`` of the next bucket (``is_own`` false), with the state they
+    need, so a following per-key step that looks that far ahead needs no
+    second exchange.
     """
     r_us = int(retention_s * SECOND_US)
     d_us = int(delay_s * SECOND_US)
     w_us = int((bucket_s or retention_s) * SECOND_US)
+    l_us = int(lookahead_s * SECOND_US)
     t = F.unix_micros("event_time")
-
     base = routed.select("user_id", "route", "entity", t.alias("t"), "topic", "partition", "offset")
-    own = _own_bucket("t", w_us)
 
-    # Triggers in their own bucket; user records also go to later buckets as state.
-    records = (base.withColumn("kind", F.lit(RECORD))
-               .withColumn("bucket", F.explode(F.when(F.col("route") == "user",
-                                                      _bucket_range("t", 0, r_us - 1, w_us))
-                                               .otherwise(F.array(own))))
-               .withColumn("is_trigger", F.col("bucket") == own))
-    parts = [records]
+    def row(bucket: Column, own: Column, kind: int, time: Column, state: bool) -> Column:
+        is_record = kind == RECORD
+        return F.struct(bucket.alias("bucket"), F.lit(kind).alias("kind"),
+                        (bucket == own).alias("is_own"), (bucket <= own).alias("is_trigger"),
+                        time.alias("t"),
+                        (F.col("topic") if is_record else F.lit("")).alias("topic"),
+                        (F.col("partition") if is_record else F.lit(-1)).alias("partition"),
+                        (F.col("offset") if is_record else F.lit(-1).cast("bigint")).alias("offset"),
+                        (F.col("route") if state else F.lit("timer")).alias("route"),
+                        (F.col("entity") if state else F.lit(None).cast(ENTITY_STRUCT)).alias("entity"))
+
+    # A record is a trigger in its own bucket (and a look-ahead trigger in earlier ones within
+    # ``lookahead``), and state in every bucket whose triggers can still see it.
+    own = _own_bucket("t", w_us)
+    copies = F.transform(_bucket_range("t", -l_us, r_us - 1, w_us),
+                         lambda b: row(b, own, RECORD, F.col("t"), True))
+    rows = copies
     if reemit:
-        timers = (base.filter(F.col("route") == "user")
-                  .select("user_id", F.lit("timer").alias("route"),
-                          F.lit(None).cast(ENTITY_STRUCT).alias("entity"),
-                          (F.col("t") + F.lit(d_us)).alias("t"),
-                          F.lit("").alias("topic"), F.lit(-1).alias("partition"), F.lit(-1).cast("bigint").alias("offset"))
-                  .withColumn("kind", F.lit(TIMER))
-                  .withColumn("bucket", _own_bucket("t", w_us))
-                  .withColumn("is_trigger", F.lit(True)))
-        parts.append(timers)
-    triggers = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        timer_t = F.col("t") + F.lit(d_us)
+        timer_own = F.floor(timer_t / F.lit(w_us)).cast("bigint")
+        timers = F.transform(F.sequence(F.floor((timer_t - F.lit(l_us)) / F.lit(w_us)).cast("bigint"), timer_own),
+                             lambda b: row(b, timer_own, TIMER, timer_t, False))
+        rows = F.when(F.col("route") == "user", F.concat(copies, timers)).otherwise(copies)
+    exploded = base.select("user_id", F.explode(rows).alias("r")).select("user_id", "r.*")
 
     order = [F.col("t"), F.col("kind"), F.col("topic"), F.col("partition"), F.col("offset")]
     w = Window.partitionBy("user_id", "bucket").orderBy(*order)
     pos = F.struct(*order)
     # Landed copies and merged timers are equal in every order column, hence adjacent.
-    deduped = triggers.withColumn("_dup", F.coalesce(F.lag(pos).over(w) == pos, F.lit(False))).filter(~F.col("_dup"))
+    deduped = exploded.withColumn("_dup", F.coalesce(F.lag(pos).over(w) == pos, F.lit(False))).filter(~F.col("_dup"))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     user = F.last(F.when(F.col("route") == "user", F.struct(F.col("t").alias("ut"), F.col("entity").alias("u"))),
                   ignorenulls=True).over(running)
-    live = (deduped.withColumn("_user", user)
+    seen = F.collect_list(F.when(F.col("route") == "address",
+                                 F.struct(F.col("t").alias("at"), F.col("entity").alias("a")))).over(running)
+    live = (deduped.withColumn("_user", user).withColumn("_seen", seen)
             .filter(F.col("is_trigger") & F.col("_user").isNotNull() & (F.col("t") - F.col("_user.ut") < r_us)))
+    return live, w
 
-    # Address lists per (user_id, bucket): each address goes to every bucket that can still see it.
-    lists = (base.filter(F.col("route") == "address")
-             .withColumn("bucket", F.explode(_bucket_range("t", 0, r_us - 1, w_us)))
-             .groupBy("user_id", "bucket")
-             .agg(F.collect_list(F.struct("t", "topic", "partition", "offset", "entity")).alias("_addrs")))
-    joined = live.join(lists, ["user_id", "bucket"], "left")
-
-    cur_t, cur_kind = F.col("t"), F.col("kind")
-    cur_pos = F.struct(F.col("topic"), F.col("partition"), F.col("offset"))
-
-    def visible(a: Column) -> Column:
-        before = (a["t"] < cur_t) | ((a["t"] == cur_t) & (
-            (cur_kind == TIMER) | (F.struct(a["topic"], a["partition"], a["offset"]) <= cur_pos)))
-        return before & (cur_t - a["t"] < r_us)
 
-    addresses = _ordered_entities(F.filter(F.coalesce(F.col("_addrs"), F.array()), visible))
+def _history_columns(retention_s: float, keep_trigger: bool) -> list[Column]:
+    r_us = int(retention_s * SECOND_US)
+    cur_t = F.col("t")
+    addresses = F.transform(F.filter("_seen", lambda a: cur_t - a["at"] < r_us), lambda a: a["a"])
     enriched_at = F.timestamp_micros(F.col("t"))
     cols = _enriched_row(F.col("_user.u"), addresses, enriched_at)
     if keep_trigger:
         cols += [enriched_at.alias("trigger_time"), F.col("kind").alias("trigger_kind"),
                  F.col("topic").alias("trigger_topic"), F.col("partition").alias("trigger_partition"),
                  F.col("offset").alias("trigger_offset")]
-    return joined.select(*cols)
+    return cols
+
+
+def enrich_history(routed: DataFrame, delay_s: float = 30, retention_s: float = 3600,
+                   reemit: bool = True, bucket_s: float | None = None,
+                   keep_trigger: bool = False) -> DataFrame:
+    """As of each event, the user with every address seen so far.
+
+    Every user or address record is a trigger at its event_time; with
+    ``reemit`` each user record also sets a timer at event_time + ``delay_s``
+    (equal instants of a key merge; a timer sorts after all records at its
+    instant).  A trigger emits a row when the key's latest user record up to
+    that point is younger than ``retention_s``; the row lists the key's address
+    records up to that point that are younger than the retention, in order.
+
+    ``bucket_s`` (default: the retention) is the time span of one partition
+    of a key.  With ``keep_trigger`` the trigger's order columns
+    ``TRIGGER_ORDER`` are kept for downstream ordering.
+    """
+    live, _ = _live_triggers(routed, delay_s, retention_s, reemit, bucket_s)
+    return live.filter(F.col("is_own")).select(*_history_columns(retention_s, keep_trigger))
+
+
+def enrich_debounced(routed: DataFrame, delay_s: float = 30, retention_s: float = 3600, quiet_s: float = 60,
+                     reemit: bool = True, bucket_s: float | None = None, keep_trigger: bool = False) -> DataFrame:
+    """``enrich_history`` rows that survive a debounce of ``quiet_s`` per user_id, with ``emitted_at``.
+
+    A row is kept when the key's next row is absent or more than ``quiet_s``
+    later.  The next row is found in the same ``(user_id, bucket)`` partition,
+    which also holds the first ``quiet_s`` of the next bucket, so enrichment
+    and debounce share one exchange and one sort.
+    """
+    q_us = int(quiet_s * SECOND_US)
+    live, w = _live_triggers(routed, delay_s, retention_s, reemit, bucket_s, lookahead_s=quiet_s)
+    nxt = F.lead("t").over(w)
+    kept = live.withColumn("_next", nxt).filter(
+        F.col("is_own") & (F.col("_next").isNull() | (F.col("_next") - F.col("t") > q_us)))
+    emitted = F.timestamp_micros(F.col("t") + F.lit(q_us))
+    return kept.select(*_history_columns(retention_s, keep_trigger), emitted.alias("emitted_at"))
 
 
 def timeout_reemit(routed: DataFrame, delay_s: float = 30, retention_s: float = 3600) -> DataFrame:

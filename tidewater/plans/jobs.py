@@ -86,6 +86,19 @@ def latest_after_quiet(df: DataFrame, timeout_minutes: float = 5, key: str = "us
                                     bucket_s=bucket_seconds)
 
 
+def enrichment_then_debounce(df: DataFrame, timeout_seconds: int = 30, state_retention_minutes: int = 60,
+                             enable_partial_enrichment: bool = True, timeout_minutes: float = 5,
+                             bucket_seconds: int | None = None) -> DataFrame:
+    """``user_address_enrichment`` followed by ``latest_after_quiet`` on user_id, in one keyed pass."""
+    routed = df if "route" in df.columns else route_entities(df)
+    entities = (routed.filter(F.col("route").isin("user", "address"))
+                .withColumn("entity", F.struct(*[F.col(f) for f in ENTITY_FIELDS])))
+    return enrich.enrich_debounced(entities, delay_s=int(timeout_seconds),
+                                   retention_s=int(state_retention_minutes) * 60,
+                                   quiet_s=float(timeout_minutes) * 60, reemit=bool(enable_partial_enrichment),
+                                   bucket_s=bucket_seconds, keep_trigger=True)
+
+
 def json_parser_step(df: DataFrame, fields_to_extract: Sequence[str] = ORDER_FIELDS) -> DataFrame:
     """Extract the listed JSON fields of ``value`` as text."""
     return json_parser(df.drop(*[f for f in fields_to_extract if f in df.columns], "message"), fields_to_extract)
@@ -122,10 +135,25 @@ def _resolve_step(spec: Mapping, registry: Mapping[str, Step]) -> Step:
     raise ValueError(f"unknown step type {kind!r}")
 
 
+def _fused(chosen: list[tuple[Step, dict]]) -> list[tuple[Step, dict]]:
+    """Enrichment directly followed by a user_id debounce runs as one keyed pass."""
+    out: list[tuple[Step, dict]] = []
+    for step, options in chosen:
+        if (step is latest_after_quiet and out and out[-1][0] is user_address_enrichment
+                and options.get("key", "user_id") == "user_id"
+                and options.get("bucket_seconds", 3600) == 3600):
+            enrichment_options = out.pop()[1]
+            out.append((enrichment_then_debounce,
+                        {**enrichment_options, "timeout_minutes": options.get("timeout_minutes", 5)}))
+        else:
+            out.append((step, options))
+    return out
+
+
 def transform_chain(df: DataFrame, steps: Sequence[Mapping], registry: Mapping[str, Step] = STEPS) -> DataFrame:
     """Apply the enabled steps in order; every step type is checked before any runs."""
     chosen = [(_resolve_step(s, registry), dict(s.get("config") or {})) for s in steps if enabled(s)]
-    for step, options in chosen:
+    for step, options in _fused(chosen):
         df = df.transform(step, **options)
     return df
 
