@@ -116,7 +116,12 @@ def hot_keys(routed: DataFrame, threshold: float = 0.01, key: str = "user_id") -
             .select(key, "share"))
 
 
-def approx_distinct_daily(routed: DataFrame, key: str = "user_id", rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct keys per UTC day (HyperLogLog++)."""
+def approx_distinct_daily(routed: DataFrame, key: str = "user_id", lg_k: int = 16) -> DataFrame:
+    """Approximate distinct keys per UTC day.
+
+    A HyperLogLog sketch with 2^lg_k buckets per day (lg_k 16: about 0.4 %
+    standard error, at most 64 KB per sketch); sketches merge map-side, so
+    only one small sketch per task and day is shuffled.
+    """
     return (routed.groupBy(F.to_date("event_time").alias("day"))
-            .agg(F.approx_count_distinct(key, rsd).cast("double").alias("users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias("users")))

@@ -17,19 +17,19 @@ def table_path(tables: str, name: str) -> str:
 
 
 def entity_records(spark: SparkSession, tables: str, topics: Iterable[str] | None = ENTITY_TOPICS,
-                   distinct: bool = True) -> DataFrame:
+                   distinct: bool = False) -> DataFrame:
     """Raw records of the entity topics; with ``distinct`` each position once."""
     raw = read_landed(spark, table_path(tables, "topic_records"), topics)
     return distinct_positions(raw) if distinct else raw
 
 
-def decoded_records(spark: SparkSession, tables: str, mode: str = "json", distinct: bool = True,
+def decoded_records(spark: SparkSession, tables: str, mode: str = "json", distinct: bool = False,
                     topics: Iterable[str] | None = ENTITY_TOPICS) -> DataFrame:
     """Decoded entity records, with ``is_object``."""
     return decode_messages(entity_records(spark, tables, topics, distinct), mode, keep_flag=True)
 
 
-def routed_records(spark: SparkSession, tables: str, mode: str = "json", distinct: bool = True,
+def routed_records(spark: SparkSession, tables: str, mode: str = "json", distinct: bool = False,
                    topics: Iterable[str] | None = ENTITY_TOPICS) -> DataFrame:
     """Every record with ``route`` and ``reason``."""
     return route_entities(decoded_records(spark, tables, mode, distinct, topics))

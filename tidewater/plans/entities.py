@@ -19,7 +19,7 @@ from ..operators.routing import infer_entity_type, reject_summary
 from ..schemas import ENTITY_FIELDS, POSITION
 from ..session import new_run_folder
 from ..sinks.files import read_committed, write_batch
-from ..sources.topics import ENTITY_TOPICS, topic_source
+from ..sources.topics import ENTITY_TOPICS, distinct_positions, topic_source
 from .common import decoded_records, entity_records, entity_stream_input, routed_records, table_path
 
 ROUTE_COLUMNS = (*POSITION, "user_id", "route", "reason")
@@ -34,48 +34,56 @@ def run_topic_source(spark: SparkSession, tables: str, topics: Sequence[str] = E
     return topic_source(spark, table_path(tables, "topic_records"), topics)
 
 
+def _once(df: DataFrame) -> DataFrame:
+    """Each position once.  Applied after projecting the output columns, so the
+    de-duplicating shuffle carries those columns rather than the raw message text."""
+    return distinct_positions(df)
+
+
 def run_decode_messages(spark: SparkSession, tables: str) -> DataFrame:
-    return decoded_records(spark, tables, "json").select(*DECODED_COLUMNS)
+    return _once(decoded_records(spark, tables, "json", distinct=False).select(*DECODED_COLUMNS))
 
 
 def run_decode_messages_lenient(spark: SparkSession, tables: str) -> DataFrame:
-    return decoded_records(spark, tables, "lenient").select(*DECODED_COLUMNS)
+    return _once(decoded_records(spark, tables, "lenient", distinct=False).select(*DECODED_COLUMNS))
 
 
 def run_text_fallback(spark: SparkSession, tables: str, mode: str = "json") -> DataFrame:
-    return text_fallback(entity_records(spark, tables), mode)
+    return _once(text_fallback(entity_records(spark, tables, distinct=False), mode))
 
 
 def run_stamp_provenance(spark: SparkSession, tables: str) -> DataFrame:
-    stamped = stamp_provenance(decoded_records(spark, tables, "json"))
-    return stamped.select(*POSITION, *ENTITY_FIELDS, "message", "source_type", "arrival_time", "raw_message")
+    stamped = stamp_provenance(decoded_records(spark, tables, "json", distinct=False))
+    return _once(stamped.select(*POSITION, *ENTITY_FIELDS, "message", "source_type", "arrival_time", "raw_message"))
 
 
 def run_field_as_string(spark: SparkSession, tables: str,
                         fields: Sequence[str] = ("user_id", "email", "zip")) -> DataFrame:
-    decoded = decoded_records(spark, tables, "json").select(*DECODED_COLUMNS)
-    return select_fields(decoded, fields)
+    decoded = decoded_records(spark, tables, "json", distinct=False).select(*DECODED_COLUMNS)
+    return _once(select_fields(decoded, fields))
 
 
 def run_infer_entity_type(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = decoded_records(spark, tables, "json").filter(F.col("is_object"))
-    return infer_entity_type(decoded).select(*POSITION, "entity_type", "resolved_type")
+    decoded = decoded_records(spark, tables, "json", distinct=False).filter(F.col("is_object"))
+    return _once(infer_entity_type(decoded).select(*POSITION, "entity_type", "resolved_type"))
 
 
 def run_route_entities(spark: SparkSession, tables: str) -> DataFrame:
-    return routed_records(spark, tables).select(*ROUTE_COLUMNS)
+    return _once(routed_records(spark, tables, distinct=False).select(*ROUTE_COLUMNS))
 
 
 def run_route_rejects(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
     """Rejected records with their reason, written to a quarantine folder and read back."""
-    rejected = routed_records(spark, tables).filter(F.col("route") == "rejected").select(*REJECT_COLUMNS)
+    rejected = _once(routed_records(spark, tables, distinct=False).filter(F.col("route") == "rejected")
+                     .select(*REJECT_COLUMNS))
     target = quarantine or new_run_folder(spark, "quarantine")
     write_batch(rejected, target, batch_id=0, fmt="parquet")
     return read_committed(spark, target, rejected.schema)
 
 
 def run_reject_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return reject_summary(routed_records(spark, tables, topics=None))
+    routed = routed_records(spark, tables, topics=None, distinct=False).select(*POSITION, "reason")
+    return reject_summary(_once(routed))
 
 
 def run_latest_entity(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,11 +129,13 @@ def run_users_without_addresses(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_orphan_addresses(spark: SparkSession, tables: str) -> DataFrame:
-    return monitoring.orphan_addresses(entity_stream_input(spark, tables, distinct=True))
+    routed = entity_stream_input(spark, tables).select(*POSITION, "user_id", "route", "address_id", "event_time")
+    return monitoring.orphan_addresses(_once(routed))
 
 
 def run_top_users_by_addresses(spark: SparkSession, tables: str) -> DataFrame:
-    return monitoring.top_users_by_addresses(entity_stream_input(spark, tables, distinct=True))
+    routed = entity_stream_input(spark, tables).select(*POSITION, "user_id", "route", "address_id")
+    return monitoring.top_users_by_addresses(_once(routed))
 
 
 def run_enrichment_volume_by_user(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,7 +149,7 @@ def run_address_count_percentiles(spark: SparkSession, tables: str) -> DataFrame
 
 
 def run_hot_user_keys(spark: SparkSession, tables: str, threshold: float = 0.01) -> DataFrame:
-    return monitoring.hot_keys(entity_stream_input(spark, tables, distinct=True), threshold)
+    return monitoring.hot_keys(_once(entity_stream_input(spark, tables).select(*POSITION, "user_id")), threshold)
 
 
 def run_approx_distinct_users_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -147,7 +157,9 @@ def run_approx_distinct_users_daily(spark: SparkSession, tables: str) -> DataFra
 
 
 def run_topic_traffic_hourly(spark: SparkSession, tables: str) -> DataFrame:
-    return monitoring.topic_traffic_hourly(routed_records(spark, tables, topics=None))
+    routed = routed_records(spark, tables, topics=None, distinct=False).select(
+        *POSITION, "event_time", "user_id", "route")
+    return monitoring.topic_traffic_hourly(_once(routed))
 
 
 def run_redelivered_messages(spark: SparkSession, tables: str) -> DataFrame:
