@@ -101,10 +101,10 @@ def test_versions_end_in_merged_table(spark):
 def test_sequence_numbers_are_dense_for_any_block(spark, block):
     tables = os.path.join(data_root(), "sf0.001")
     events = PC.users_events(spark, tables)
-    seqs = sorted(r.seq for r in C.sequence_events(events, block=block).select("seq").collect())
+    seqs = sorted(r.seq for r in C.sequence_events(events, block, block).select("seq").collect())
     assert seqs == list(range(1, len(seqs) + 1))
     base = {r.value: r.seq for r in C.sequence_events(events).select("value", "seq").collect()}
-    other = {r.value: r.seq for r in C.sequence_events(events, block=block).select("value", "seq").collect()}
+    other = {r.value: r.seq for r in C.sequence_events(events, block, block).select("value", "seq").collect()}
     assert base == other
 
 

@@ -101,18 +101,20 @@ def event_columns(events: DataFrame) -> DataFrame:
         e["source"]["row"].alias("row"))
 
 
-def sequence_events(events: DataFrame, block: int = 1 << 16) -> DataFrame:
+def sequence_events(events: DataFrame, id_block: int = 1 << 20, pos_block: int = 1 << 30) -> DataFrame:
     """Number flattened events 1, 2, ... : snapshot reads first by id, then the rest in log order.
 
-    The numbering is a parallel prefix count (``ordering.number_rows``): blocks
-    are snapshot ids ``id div block`` or log positions ``(file, pos div
-    block)``, so the table is never gathered into one task.
+    The numbering is a parallel prefix count (``ordering.number_rows``).  A
+    block is a range of ``id_block`` snapshot ids or ``pos_block`` bytes of
+    one log file, so the per-block count table stays small (about one row per
+    log file) while each block is numbered by its own task.
     """
     snapshot = F.col("op") == "r"
     phase = F.when(snapshot, F.lit(0)).otherwise(F.lit(1))
     block_of = F.struct(phase.alias("p"),
                         F.when(snapshot, F.lit("")).otherwise(F.col("file")).alias("f"),
-                        F.when(snapshot, F.expr(f"id div {block}")).otherwise(F.expr(f"pos div {block}")).alias("b"))
+                        F.when(snapshot, F.expr(f"id div {id_block}"))
+                        .otherwise(F.expr(f"pos div {pos_block}")).alias("b"))
     order = [phase, F.when(snapshot, F.col("id")), F.when(~snapshot, F.col("file")),
              F.when(~snapshot, F.col("pos")), F.when(~snapshot, F.col("row")), F.col("value")]
     return number_rows(events, order, block_of, out="seq")

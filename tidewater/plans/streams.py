@@ -17,7 +17,7 @@ from ..sinks.topics import read_folder_topic
 from ..sources.topics import ENTITY_TOPICS
 from ..streaming import changes as SC
 from ..streaming import entities as SE
-from ..streaming.common import landed_stream, make_folder, run_until_done
+from ..streaming.common import landed_stream, run_until_done
 from . import changes as PC
 from . import orders as PO
 from .common import table_path
@@ -33,19 +33,18 @@ def run_decode_route_stream(spark: SparkSession, tables: str, folder: str | None
 
 
 def run_debounce_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Debounce the routed records as a stream; a final heartbeat marks the end of input."""
+    """Debounce the routed records as a stream over the whole landed table.
+
+    The table is bounded, so its end-of-input heartbeat is landed in the
+    job's control folder up front: it arrives with the data, moves event time
+    past every burst, and the following no-data batch releases the rest.
+    """
     base = folder or new_run_folder(spark, "debounce-stream")
     control = f"{base}/control"
-    make_folder(spark, control)
-
-    def run() -> None:
-        raw = landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS).unionByName(
-            landed_stream(spark, control))
-        run_until_done(SE.start_debounce(raw, f"{base}/debounced", f"{base}/checkpoint"))
-
-    run()
     SE.heartbeat(spark, control)
-    run()
+    raw = landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS).unionByName(
+        landed_stream(spark, control))
+    run_until_done(SE.start_debounce(raw, f"{base}/debounced", f"{base}/checkpoint"))
     return read_committed(spark, f"{base}/debounced", SE.DEBOUNCED_SCHEMA).select(*DEBOUNCED_COLUMNS)
 
 

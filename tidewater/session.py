@@ -31,6 +31,12 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
     return builder.getOrCreate()
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """All event times, hours, days and ISO texts of the jobs are defined in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 

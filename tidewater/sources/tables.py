@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import USER_TABLE_SCHEMA
+from ..session import ensure_utc
 
 
 def read_jdbc_by_key_ranges(spark: SparkSession, url: str, table: str, key: str, num_partitions: int,
@@ -34,6 +35,7 @@ def read_export_by_key_ranges(spark: SparkSession, path: str, key: str = "id", n
     also range-partitioned by ``key`` (sampled bounds, one exchange) so that
     downstream writers see the table in key order per partition.
     """
+    ensure_utc(spark)
     df = spark.read.schema(schema).parquet(path)
     if num_partitions:
         df = df.repartitionByRange(num_partitions, F.col(key))

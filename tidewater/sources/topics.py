@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import POSITION, RAW_RECORD_SCHEMA
+from ..session import ensure_utc
 
 ENTITY_TOPICS = ("user-events", "address-events")
 
@@ -27,6 +28,7 @@ def read_landed(spark: SparkSession, path: str, topics: Iterable[str] | None = N
 
     The topic filter is pushed down to the Parquet scan.
     """
+    ensure_utc(spark)
     df = spark.read.schema(RAW_RECORD_SCHEMA).parquet(path)
     wanted = _unique(topics)
     if wanted is not None:
