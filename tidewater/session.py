@@ -33,7 +33,7 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
 
 def ensure_utc(spark: SparkSession) -> None:
     """All event times, hours, days and ISO texts of the jobs are defined in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+    if spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
