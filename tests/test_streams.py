@@ -24,12 +24,14 @@ RELAY_SCHEMA = ("id bigint, op string, before struct<id:bigint,name:string,email
                 "file string, pos bigint, row int")
 
 
-def _stage(spark, table, folder, topics=None):
-    """Write ``table`` as CHUNKS files, chunk k holding the k-th stretch of offsets of every partition."""
+def _stage(spark, table, folder, topics=None, by_time=False):
+    """Write ``table`` as CHUNKS files, chunk k holding the k-th stretch of offsets of every partition
+    (or, ``by_time``, the k-th stretch of event time, so that no record is ever behind)."""
     df = spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{table}.parquet"))
     if topics:
         df = df.filter(F.col("topic").isin(topics))
-    w = Window.partitionBy("topic", "partition").orderBy("offset")
+    w = (Window.orderBy("event_time") if by_time
+         else Window.partitionBy("topic", "partition").orderBy("offset"))
     staged = df.withColumn("_chunk", F.floor((F.percent_rank().over(w) * 0.9999) * CHUNKS).cast("int"))
     for k in range(CHUNKS):
         (staged.filter(F.col("_chunk") == k).drop("_chunk").coalesce(1)
@@ -149,3 +151,19 @@ def test_order_validation_stream(spark, tmp_path):
     expected = orders.run_order_validation_job(spark, os.path.join(data_root(), "sf0.001"),
                                                output=str(tmp_path / "batch"))
     assert _rows(got) == _rows(expected)
+
+
+def test_traffic_stream(spark, tmp_path):
+    chunks = _stage(spark, "topic_records", str(tmp_path / "chunks"), by_time=True)
+    out, cp, control = str(tmp_path / "out"), str(tmp_path / "cp"), str(tmp_path / "control")
+    make_folder(spark, control)
+
+    def start(raw):
+        return SE.start_traffic(raw.unionByName(landed_stream(spark, control)), out, cp)
+
+    _two_runs(spark, chunks, str(tmp_path / "in"), start)
+    SE.heartbeat(spark, control)
+    run_until_done(start(landed_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)))
+    got = read_committed(spark, out, SE.TRAFFIC_SCHEMA)
+    expected = entities.run_topic_traffic_hourly(spark, os.path.join(data_root(), "sf0.001"))
+    assert _rows(got.select(*expected.columns)) == _rows(expected)

@@ -48,6 +48,16 @@ def run_debounce_stream(spark: SparkSession, tables: str, folder: str | None = N
     return read_committed(spark, f"{base}/debounced", SE.DEBOUNCED_SCHEMA).select(*DEBOUNCED_COLUMNS)
 
 
+def run_topic_traffic_hourly_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Hourly traffic per topic computed by a stream with hourly windows and a 24-hour watermark."""
+    base = folder or new_run_folder(spark, "traffic-stream")
+    control = f"{base}/control"
+    SE.heartbeat(spark, control)
+    raw = landed_stream(spark, table_path(tables, "topic_records")).unionByName(landed_stream(spark, control))
+    run_until_done(SE.start_traffic(raw, f"{base}/hourly", f"{base}/checkpoint"))
+    return read_committed(spark, f"{base}/hourly", SE.TRAFFIC_SCHEMA)
+
+
 def run_user_address_enrichment_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     job = SE.EnrichmentStream(spark, folder or new_run_folder(spark, "enrichment-stream"))
     run_until_done(job.start(landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS)))
