@@ -148,13 +148,6 @@ def continuity_problems(events: DataFrame, block: int = 1 << 16) -> DataFrame:
     return prev.withColumn("problem", problem).filter(F.col("problem").isNotNull()).select("seq", "id", "op", "problem")
 
 
-def latest_rows(events: DataFrame, order: Column) -> DataFrame:
-    """The table after applying events: per id the greatest event by ``order`` decides."""
-    last = events.groupBy("id").agg(F.max_by(F.struct("op", "after"), order).alias("e"))
-    return (last.filter(F.col("e.op") != "d")
-            .select("id", F.col("e.after.name").alias("name"), F.col("e.after.email").alias("email")))
-
-
 def encode_change(op: Column, before: Column, after: Column, db: str = "mydb", table: str = "users",
                   ts_ms: Column | None = None, source: Column | None = None) -> Column:
     """Change-event JSON text with null members written out."""

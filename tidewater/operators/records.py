@@ -34,11 +34,6 @@ def decode_messages(records: DataFrame, mode: str = "json", fields: Sequence[str
     raise ValueError(f"unknown decode mode {mode!r}; use 'json' or 'lenient'")
 
 
-def decoded_view(records: DataFrame, mode: str = "json") -> DataFrame:
-    """The decoded columns only: position, eight fields, message and event_time."""
-    return decode_messages(records, mode).select(*DECODED_COLUMNS)
-
-
 def text_fallback(records: DataFrame, mode: str = "json") -> DataFrame:
     """Records whose non-null value is not an object, with the whole text as ``message``."""
     decoded = decode_messages(records, mode, fields=("entity_type",), keep_flag=True)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ..schemas import ENTITY_FIELDS, POSITION
 from ..session import new_run_folder
 from ..sinks.files import read_committed
-from ..sinks.topics import read_folder_topic
 from ..sources.topics import ENTITY_TOPICS
 from ..streaming import changes as SC
 from ..streaming import entities as SE
@@ -96,9 +95,3 @@ def run_order_validation_stream(spark: SparkSession, tables: str, folder: str |
     run_until_done(SC.start_order_validation(raw, PO.validate_orders, PO.write_validated, sink, quarantine,
                                              f"{base}/checkpoint"))
     return PO.read_validated(spark, sink, quarantine)
-
-
-def enriched_topic_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The enrichment stream's published records (topic, partition, key, value)."""
-    return read_folder_topic(spark, f"{folder}/enriched-users").select("topic", "partition", "key", "value")
-

@@ -64,19 +64,6 @@ def topic_source(spark: SparkSession, path: str, topics: Iterable[str] = ENTITY_
     return distinct_positions(read_landed(spark, path, topics)).select(*RAW_RECORD_SCHEMA.fieldNames())
 
 
-def read_landed_stream(spark: SparkSession, path: str, topics: Iterable[str] | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic files under the folder ``path`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(RAW_RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(path)
-    wanted = _unique(topics)
-    if wanted is not None:
-        df = df.filter(F.col("topic").isin(wanted))
-    return df
-
-
 def kafka_records(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str],
                   group_id: str = "flink-consumer", starting_offsets: str = "latest",
                   streaming: bool = True, extra_options: dict[str, str] | None = None) -> DataFrame:
