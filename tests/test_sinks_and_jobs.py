@@ -139,3 +139,25 @@ def test_shipped_job_sink_decodes_to_job_rows(spark, tmp_path):
                                 "topic string, partition int, offset bigint, key string, value string, "
                                 "event_time timestamp, reason string")
     assert quarantine.count() == quarantine.dropDuplicates(["topic", "partition", "offset"]).count() > 0
+
+
+@pytest.mark.parametrize("name", ["orders", "enrichment"])
+def test_declared_job_as_stream_equals_batch(spark, tmp_path, name):
+    from tidewater.streaming.common import run_until_done
+    tables = os.path.join(data_root(), "sf0.001")
+    decl, source = ((jobs.DOCUMENTED_ORDER_JOB, "order_records") if name == "orders"
+                    else (jobs.SHIPPED_ENRICHMENT_JOB, "topic_records"))
+    if name == "orders":
+        # The processing time follows the record time so that both runs stamp the same text.
+        decl = dict(decl, processors=[dict(p, config=dict(p["config"], clock="event_time"))
+                                      if p["type"] == "timestamp_enricher" else p for p in decl["processors"]])
+    batch_sink, stream_sink = str(tmp_path / "batch"), str(tmp_path / "stream")
+    jobs.run_declaration(spark, jobs.offline(decl, os.path.join(tables, f"{source}.parquet"), [batch_sink]))
+    query, finish = jobs.start_declared_stream(
+        spark, jobs.offline(decl, os.path.join(tables, f"{source}.parquet"), [stream_sink]),
+        str(tmp_path / "job"), available_now=True)
+    run_until_done(query)
+    finish()
+    batch = sorted(r.value for r in read_folder_topic(spark, batch_sink).collect())
+    stream = sorted(r.value for r in read_folder_topic(spark, stream_sink).collect())
+    assert batch and batch == stream

@@ -253,14 +253,87 @@ def run_declaration(spark: SparkSession, decl: Mapping, batch_id: int = 0,
             *POSITION, "key", "value", "event_time", "reason")
         write_batch(rejected, quarantine, batch_id)
     result = transform_chain(source, decl.get("processors") or [])
-    sinks = decl.get("sinks")
-    if not sinks:
-        print_rows(result.select(*public_columns(result)))
-        return result
-    fan_out(result, [(spec, SINKS[spec["type"]](spec.get("config") or {})) for spec in sinks], batch_id)
+    _deliver(result, decl, batch_id)
     return result
 
 
+def _sink_writers(decl: Mapping) -> list[tuple[Mapping, Callable[[DataFrame, int], object]]]:
+    return [(spec, SINKS[spec["type"]](spec.get("config") or {})) for spec in decl.get("sinks") or []]
+
+
+def _deliver(result: DataFrame, decl: Mapping, batch_id: int) -> None:
+    """Every enabled sink, or the console when the declaration has no sinks."""
+    if not decl.get("sinks"):
+        print_rows(result.select(*public_columns(result)))
+        return
+    fan_out(result, _sink_writers(decl), batch_id)
+
+
+def start_declared_stream(spark: SparkSession, decl: Mapping, folder: str, available_now: bool = False):
+    """Run a declared job as a named, restartable stream; returns ``(query, finish)``.
+
+    Checkpoints and state live under ``folder``.  The trigger follows the
+    declared checkpointing interval (or ``availableNow`` for a bounded catch-up
+    run).  The enrichment followed by its debounce runs as the stateful
+    enrichment stream; a chain of stateless steps runs per micro-batch.
+    ``finish()`` releases what event time still holds back once a bounded
+    input is consumed.
+    """
+    from ..streaming.common import landed_stream
+    from ..streaming.entities import EnrichmentStream, deduplicated_positions
+
+    check_declaration(decl)
+    pipeline = decl.get("pipeline") or {}
+    kafka = (decl["source"].get("config") or {}).get("kafka", {})
+    topics = kafka.get("topics", [])
+    if kafka.get("landed_path"):
+        raw = landed_stream(spark, kafka["landed_path"], topics)
+    else:
+        raw = kafka_records(spark, kafka["bootstrap_servers"], topics, kafka.get("group_id", "flink-consumer"),
+                            streaming=True, starting_offsets=kafka.get("starting_offsets", "latest"))
+    steps = _fused([(_resolve_step(s, STEPS), dict(s.get("config") or {}))
+                    for s in decl.get("processors") or [] if enabled(s)])
+    checkpointing = pipeline.get("checkpointing") or {}
+    if available_now:
+        trigger = {"availableNow": True}
+    elif _bool_option(checkpointing, "enabled", False) and checkpointing.get("interval"):
+        trigger = {"processingTime": f"{_int_option(checkpointing, 'interval', 5000)} milliseconds"}
+    else:
+        trigger = {"processingTime": "0 seconds"}
+    name = pipeline.get("name")
+
+    if steps and steps[0][0] is enrichment_then_debounce:
+        if len(steps) > 1:
+            raise ValueError("steps after the enrichment are not supported on a stream")
+        o = steps[0][1]
+        job = EnrichmentStream(spark, folder, reemit_s=_int_option(o, "timeout_seconds", 30),
+                               retention_s=_int_option(o, "state_retention_minutes", 60) * 60,
+                               quiet_s=float(o.get("timeout_minutes", 5)) * 60,
+                               partial=_bool_option(o, "enable_partial_enrichment", True),
+                               deliver=lambda rows, batch_id: _deliver(rows, decl, batch_id))
+        writer = raw.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{folder}/checkpoint")
+        if name:
+            writer = writer.queryName(name)
+        return writer.trigger(**trigger).start(), job.finish
+    if any(step in (user_address_enrichment, latest_after_quiet) for step, _ in steps):
+        raise ValueError("on a stream, the enrichment must be followed directly by its debounce")
+
+    decode = kafka.get("decode", "json")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        source = route_entities(stamp_provenance(decode_messages(batch, decode, keep_flag=True)))
+        result = source
+        for step, options in steps:
+            result = result.transform(step, **options)
+        _deliver(result, decl, batch_id)
+
+    writer = (deduplicated_positions(raw).writeStream.foreachBatch(each)
+              .option("checkpointLocation", f"{folder}/checkpoint"))
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(**trigger).start(), (lambda: None)
+
+
 # The shipped enrichment job: both entity topics, enrichment with a 30 s re-emit and
 # 60 min retention, a 1 min quiet period, and the enriched-users topic.
 SHIPPED_ENRICHMENT_JOB = {
