@@ -14,6 +14,8 @@ batches.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 FORMATS = ("parquet", "json", "csv")
@@ -68,3 +70,45 @@ def read_committed(spark: SparkSession, folder: str, schema, fmt: str = "parquet
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     return reader.load([f"{folder}/data/batch_id={b}" for b in batches])
+
+
+class ProgressLog:
+    """Per-batch JSON entries in ``<folder>/<batch_id>``, written after a batch's outputs.
+
+    An entry is the batch's commit: a batch whose entry exists is skipped when
+    it is retried, and the latest entry carries the state the next batch needs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def batches(self) -> list[int]:
+        fs, d = _fs(self.spark, self.folder)
+        if not fs.exists(d):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(d) if s.getPath().getName().isdigit())
+
+    def read(self, batch_id: int) -> dict:
+        fs, p = _fs(self.spark, f"{self.folder}/{batch_id}")
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def latest(self, before: int | None = None) -> tuple[int, dict] | None:
+        ids = [b for b in self.batches() if before is None or b < before]
+        return (ids[-1], self.read(ids[-1])) if ids else None
+
+    def done(self, batch_id: int) -> bool:
+        fs, p = _fs(self.spark, f"{self.folder}/{batch_id}")
+        return fs.exists(p)
+
+    def commit(self, batch_id: int, entry: dict) -> None:
+        fs, p = _fs(self.spark, f"{self.folder}/{batch_id}")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(json.dumps(entry).encode("utf-8")))
+        finally:
+            out.close()

@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import changes as C
 from ..sinks.files import write_batch
 from ..sinks.keyed_table import KeyedTable
-from .common import ProgressLog, trigger_options
+from ..sinks.files import ProgressLog
+from .common import trigger_options
 from .entities import deduplicated_positions
 
 USERS_TABLE = ("mydb.users",)
