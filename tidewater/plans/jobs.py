@@ -172,7 +172,7 @@ def topic_source(spark: SparkSession, config: Mapping) -> DataFrame:
     if options.get("landed_path"):
         records = read_landed(spark, options["landed_path"], topics)
     else:
-        records = kafka_records(spark, options["bootstrap_servers"], topics, options.get("group_id", "flink-consumer"),
+        records = kafka_records(spark, options["bootstrap_servers"], topics, options.get("group_id", "tidewater-consumer"),
                                 streaming=False, starting_offsets=options.get("starting_offsets", "earliest"))
     if _bool_option(options, "distinct_positions", True):
         records = distinct_positions(records)
@@ -289,7 +289,7 @@ def start_declared_stream(spark: SparkSession, decl: Mapping, folder: str, avail
     if kafka.get("landed_path"):
         raw = landed_stream(spark, kafka["landed_path"], topics)
     else:
-        raw = kafka_records(spark, kafka["bootstrap_servers"], topics, kafka.get("group_id", "flink-consumer"),
+        raw = kafka_records(spark, kafka["bootstrap_servers"], topics, kafka.get("group_id", "tidewater-consumer"),
                             streaming=True, starting_offsets=kafka.get("starting_offsets", "latest"))
     steps = _fused([(_resolve_step(s, STEPS), dict(s.get("config") or {}))
                     for s in decl.get("processors") or [] if enabled(s)])

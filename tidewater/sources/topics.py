@@ -65,7 +65,7 @@ def topic_source(spark: SparkSession, path: str, topics: Iterable[str] = ENTITY_
 
 
 def kafka_records(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str],
-                  group_id: str = "flink-consumer", starting_offsets: str = "latest",
+                  group_id: str = "tidewater-consumer", starting_offsets: str = "latest",
                   streaming: bool = True, extra_options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to Kafka topics and return the six landed-record columns.
 
