@@ -85,21 +85,21 @@ def write_validated(validated: DataFrame, sink: str, quarantine: str, batch_id:
         validated.unpersist()
 
 
+POSITION_SCHEMA = "topic string, partition int, offset bigint"
+SINK_SCHEMA = f"{POSITION_SCHEMA}, value string"
+QUARANTINE_SCHEMA = (f"{POSITION_SCHEMA}, "
+                     + ", ".join(f"{c} string" for c in (*ORDER_FIELDS, "processed_time"))
+                     + ", errors array<struct<field:string,rule:string>>, valid boolean")
+
+
 def read_validated(spark: SparkSession, sink: str, quarantine: str) -> DataFrame:
-    """Both outputs read back as validated rows."""
-    sink_schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-                                T.StructField("offset", T.LongType()), T.StructField("value", T.StringType())])
+    """Both outputs read back as validated rows: the sink's JSON decoded, the quarantine as stored."""
     body = T.StructType([T.StructField(c, T.StringType()) for c in (*ORDER_FIELDS, "processed_time")])
-    valid = (read_committed(spark, sink, sink_schema, fmt="json")
+    valid = (read_committed(spark, sink, SINK_SCHEMA, fmt="json")
              .select(*POSITION, F.from_json("value", body).alias("b"))
              .select(*POSITION, *[F.col("b")[c].alias(c) for c in (*ORDER_FIELDS, "processed_time")],
                      F.array().cast(ERRORS_TYPE).alias("errors"), F.lit(True).alias("valid")))
-    q_schema = T.StructType([T.StructField(c, T.StringType()) for c in ENRICHED_ORDER_COLUMNS])
-    q_schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-                             T.StructField("offset", T.LongType())] + q_schema.fields[3:]
-                            + [T.StructField("errors", ERRORS_TYPE), T.StructField("valid", T.BooleanType())])
-    rejected = read_committed(spark, quarantine, q_schema)
-    return valid.unionByName(rejected)
+    return valid.unionByName(read_committed(spark, quarantine, QUARANTINE_SCHEMA))
 
 
 def run_order_validation_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
