@@ -75,7 +75,7 @@ def collect_children(routed: DataFrame) -> DataFrame:
             .select("user_id", "addresses", F.size("addresses").alias("address_count")))
 
 
-def _enriched_row(user: Column, addresses: Column, enriched_at: Column) -> list[Column]:
+def enriched_row(user: Column, addresses: Column, enriched_at: Column) -> list[Column]:
     """The output row: the user's fields, the list and its size, time and provenance."""
     return [F.lit("enriched").alias("source_type"),
             *[user[f].alias(f) for f in ENTITY_FIELDS],
@@ -99,7 +99,7 @@ def enrich_current(routed: DataFrame) -> DataFrame:
                 F.collect_list(entry).alias("entries"),
                 F.max("event_time").alias("latest_time"))
            .filter(F.col("user").isNotNull()))
-    return agg.select(*_enriched_row(F.col("user"), _ordered_entities(F.col("entries")), F.col("latest_time")))
+    return agg.select(*enriched_row(F.col("user"), _ordered_entities(F.col("entries")), F.col("latest_time")))
 
 
 def state_as_of(routed: DataFrame, as_of: Column | str | None = None, retention_s: int = 3600) -> DataFrame:
@@ -122,13 +122,13 @@ def state_as_of(routed: DataFrame, as_of: Column | str | None = None, retention_
            .agg(F.max_by(F.when(_is_user(), F.col("entity")), F.when(_is_user(), _position())).alias("user"),
                 F.collect_list(entry).alias("entries"))
            .filter(F.col("user").isNotNull()))
-    return agg.select(*_enriched_row(F.col("user"), _ordered_entities(F.col("entries")), as_of_col))
+    return agg.select(*enriched_row(F.col("user"), _ordered_entities(F.col("entries")), as_of_col))
 
 
 def _enriched_schema(routed: DataFrame):
     empty = routed.limit(0).groupBy("user_id").agg(F.first("entity").alias("user"),
                                                     F.collect_list("entity").alias("addresses"))
-    return empty.select(*_enriched_row(F.col("user"), F.col("addresses"), F.current_timestamp())).schema
+    return empty.select(*enriched_row(F.col("user"), F.col("addresses"), F.current_timestamp())).schema
 
 
 def _bucket_range(t: str, lo_us: int, hi_us: int, width_us: int) -> Column:
@@ -205,7 +205,7 @@ def _history_columns(retention_s: float, keep_trigger: bool) -> list[Column]:
     cur_t = F.col("t")
     addresses = F.transform(F.filter("_seen", lambda a: cur_t - a["at"] < r_us), lambda a: a["a"])
     enriched_at = F.timestamp_micros(F.col("t"))
-    cols = _enriched_row(F.col("_user.u"), addresses, enriched_at)
+    cols = enriched_row(F.col("_user.u"), addresses, enriched_at)
     if keep_trigger:
         cols += [enriched_at.alias("trigger_time"), F.col("kind").alias("trigger_kind"),
                  F.col("topic").alias("trigger_topic"), F.col("partition").alias("trigger_partition"),
