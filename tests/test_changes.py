@@ -122,3 +122,12 @@ def test_continuity_detects_breaks(spark):
                                      "ts_ms bigint, file string, pos bigint, row int")
     problems = {(r.id, r.op, r.problem) for r in C.continuity_problems(C.sequence_events(df), block=2).collect()}
     assert problems == {(2, "u", "no_prior_row"), (1, "u", "before_mismatch"), (1, "c", "already_present")}
+
+
+def test_snapshot_is_the_table_at_one_instant(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    rows = PC.run_table_snapshot(spark, tables).collect()
+    table = {r.id: tuple(r) for r in spark.read.parquet(os.path.join(tables, "users_v2.parquet")).collect()}
+    assert len({r.ts_ms for r in rows}) == 1
+    assert all(r.op == "r" and r.before is None and (r.db, r.table) == ("mydb", "users") for r in rows)
+    assert {r.id: tuple(r.after) for r in rows} == table
