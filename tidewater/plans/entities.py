@@ -8,6 +8,7 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,8 +111,30 @@ def run_enrich_without_reemit(spark: SparkSession, tables: str) -> DataFrame:
     return enrich.enrich_without_reemit(entity_stream_input(spark, tables), RETENTION_S)
 
 
+def latest_routed_time(spark: SparkSession, tables: str, window_s: float = RETENTION_S):
+    """The greatest event_time of a user or address record.
+
+    Messages are decoded only in a recent window that widens until it holds
+    a routed record: the latest time of any record comes from the time column
+    alone, so the whole input is never decoded for this.
+    """
+    newest = entity_records(spark, tables).agg(F.max("event_time")).first()[0]
+    if newest is None:
+        return None
+    oldest = entity_records(spark, tables).agg(F.min("event_time")).first()[0]
+    routed = entity_stream_input(spark, tables)
+    window = window_s
+    while True:
+        since = newest - dt.timedelta(seconds=window)
+        found = routed.filter(F.col("event_time") >= F.lit(since)).agg(F.max("event_time")).first()[0]
+        if found is not None or since <= oldest:
+            return found
+        window *= 4
+
+
 def run_state_retention(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
-    return enrich.state_as_of(entity_stream_input(spark, tables), as_of, RETENTION_S)
+    instant = as_of if as_of is not None else latest_routed_time(spark, tables)
+    return enrich.state_as_of(entity_stream_input(spark, tables), instant, RETENTION_S)
 
 
 def run_debounce_latest(spark: SparkSession, tables: str, gap_s: float = QUIET_S) -> DataFrame:
