@@ -161,3 +161,13 @@ def test_declared_job_as_stream_equals_batch(spark, tmp_path, name):
     batch = sorted(r.value for r in read_folder_topic(spark, batch_sink).collect())
     stream = sorted(r.value for r in read_folder_topic(spark, stream_sink).collect())
     assert batch and batch == stream
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json", "csv"])
+def test_file_formats_keep_odd_text(spark, tmp_path, fmt):
+    # Made-up values: empty text, null, surrounding spaces, commas, quotes, a newline and Unicode.
+    rows = [("", None), ("  padded  ", "a,b"), ('say "hi"', "line\nbreak"), ("Ré 東京", "x")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    folder = str(tmp_path / fmt)
+    write_batch(df, folder, 0, fmt=fmt)
+    assert sorted(read_committed(spark, folder, df.schema, fmt=fmt).collect(), key=str) == sorted(rows, key=str)

@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 FORMATS = ("parquet", "json", "csv")
 
-# CSV keeps text exactly: a header line, and no trimming of leading or trailing spaces.
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV keeps text exactly: a header line, no trimming of leading or trailing spaces, quoted values
+# may span lines, and null is written as \N so that it stays apart from empty text.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "multiLine": "true", "nullValue": "\\N"}
 
 
 def _fs(spark: SparkSession, path: str):
