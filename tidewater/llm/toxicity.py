@@ -114,14 +114,15 @@ def _count_spellings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             c: np.bincount(at, weights=(batch[c].to_numpy() > 0)[word]).astype(np.int64) for c in ("toxic", "ordinary")})
 
 
-def _slots(counts: DataFrame, key: Column, slots: int = SLOTS, **sums: Column) -> dict[str, np.ndarray]:
-    """Sums per slot of ``key`` as arrays of ``slots`` values."""
-    rows = counts.groupBy((key % slots).cast("int").alias("slot")).agg(
-        *[F.sum(v).cast("float").alias(k) for k, v in sums.items()]).toPandas()
-    out = {name: np.zeros(slots, dtype=np.float32) for name in sums}
+def _slots(counts: DataFrame, key: Column, slots: int = SLOTS, tables: int = 1, **sums: Column) -> dict[str, np.ndarray]:
+    """Sums per slot of ``key``, as one array of ``slots`` values for each of ``tables`` (column ``k``)."""
+    k = F.col("k") if tables > 1 else F.lit(0)
+    rows = counts.groupBy((k * slots + key % slots).cast("int").alias("slot")).agg(
+        *[F.sum(v).cast("float").alias(name) for name, v in sums.items()]).toPandas()
+    out = {name: np.zeros(tables * slots, dtype=np.float32) for name in sums}
     for name in sums:
         out[name][rows["slot"]] = rows[name]
-    return out
+    return {name: v.reshape(tables, slots) if tables > 1 else v for name, v in out.items()}
 
 
 def language_models(words: DataFrame) -> dict:
@@ -131,33 +132,32 @@ def language_models(words: DataFrame) -> dict:
                        *[F.sum((F.col(c) > 0).cast("int")).alias(f"{c}_types") for c in classes]).first()
     # A word seen in one context only has nothing left after the discount.
     often = words.filter("toxic > 1 or ordinary > 1")
-    model = {"totals": {k: float(v or 0) for k, v in totals.asDict().items()},
-             "words": _slots(often, F.col("key"), WORD_SLOTS, **{c: F.greatest(F.col(c) - 1, F.lit(0)) for c in classes})}
     counts = stored(words.select("word", *classes).mapInPandas(_count_spellings, "gram bigint, toxic bigint, ordinary bigint")
                     .groupBy("gram").agg(*[F.sum(c).alias(c) for c in classes]), "spelling-counts")
     both = {c: F.col(c) for c in classes}
     types = {f"{c}_types": (F.col(c) > 0).cast("int") for c in classes}
-    model |= {"uses": _slots(counts, gram, **both), "context": _slots(counts, F.shiftright(gram, 8), **both, **types)}
-    shared = []  # for each shorter length: continuation counts, and their sum and number by context
-    grams = counts.select("gram")
-    for k in range(ORDER - 1, 0, -1):
-        mask = (1 << (8 * k)) - 1
-        end = gram.bitwiseAND(F.lit(mask)).alias("gram")
-        longer = grams.filter(gram > mask)
-        ends = stored(longer.groupBy(end).agg(F.count(one).alias("n")), "spelling-counts")
-        by_context = _slots(ends, F.shiftright(gram, 8), n=F.col("n"), types=one)
-        shared.append((k, _slots(ends, gram, n=F.col("n"))["n"], by_context["n"], by_context["types"]))
-        grams = ends.select("gram").union(grams.filter(gram <= mask)).distinct()
-    return model | {"shared": shared[::-1]}
+    # Continuation counts of an ending of k + 1 bytes: the different endings one byte longer.
+    ending = lambda k: gram.bitwiseAND(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), (8 * k).cast("int")) - 1)
+    longer = counts.select("gram", F.explode(F.sequence(F.lit(0), F.lit(ORDER - 2))).alias("k")).filter(
+        gram > ending(F.col("k") + 1)).select("k", ending(F.col("k") + 2).alias("gram")).distinct()
+    ends = stored(longer.groupBy("k", ending(F.col("k") + 1).alias("gram")).agg(F.count(one).alias("n")), "spelling-counts")
+    return {
+        "totals": {k: float(v or 0) for k, v in totals.asDict().items()},
+        "words": _slots(often, F.col("key"), WORD_SLOTS, **{c: F.greatest(F.col(c) - 1, F.lit(0)) for c in classes}),
+        "uses": _slots(counts, gram, **both), "context": _slots(counts, F.shiftright(gram, 8), **both, **types),
+        "shared": _slots(ends, gram, tables=ORDER - 1, n=F.col("n"))["n"],
+        "shared_context": _slots(ends, F.shiftright(gram, 8), tables=ORDER - 1, n=F.col("n"), types=one)}
 
 
 def word_ratios(model: dict, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For each word, the log-ratio of its toxic to its ordinary likelihood, and its length."""
     gram, length, word = _grams(words)
     p = np.full(len(gram), 1 / 256, dtype=np.float64)
-    for k, value, total, types in model["shared"]:
+    for k in range(1, ORDER):
         end = gram & ((1 << (8 * k)) - 1)
-        n, of, kinds = value[end % SLOTS], total[(end >> 8) % SLOTS], types[(end >> 8) % SLOTS]
+        n, at = model["shared"][k - 1][end % SLOTS], (end >> 8) % SLOTS
+        of, kinds = (model["shared_context"][name][k - 1][at] for name in ("n", "types"))
         known = (of > 0) & (length >= k)
         of = np.maximum(of, 1)
         p = np.where(known, np.maximum(n - DISCOUNT, 0) / of + DISCOUNT * kinds / of * p, p)
