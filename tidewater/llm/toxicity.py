@@ -25,10 +25,11 @@ the model that every task receives has a fixed size however large the corpus.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,31 +248,55 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     counts = stored(counted.groupBy("word", "part").agg(*merged), "word-counts")
 
     fitted_on = learnt.filter(fold(F.col("id")) == 4).orderBy(F.xxhash64("id"), "id").limit(FITTED_ROWS)
-    rows = _with_ratios(texts.join(F.broadcast(fitted_on), "id"), language_models(_continuations(counts.filter("part = 0"))))
-    sample = rows.select("toxic", "ratios").toPandas()
+    ship = lambda counted: spark.sparkContext.broadcast(_filled(language_models(_continuations(counted)), _sparse))
+    first = ship(counts.filter("part = 0"))
+    sample = _with_ratios(texts.join(F.broadcast(fitted_on), "id"), first).select("toxic", "ratios").toPandas()
+    first.destroy()
     names = [c for c in documents.columns if c not in ("held_out", "score", "predicted")]
     held_out = (fold(F.col("doc_id")) == 0).alias("held_out")
     if sample["toxic"].nunique() < 2:
         return documents.select(*names, held_out, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     mean, scale, weights = _fit_logistic(np.array(sample["ratios"].tolist()), sample["toxic"].to_numpy())
-    model = language_models(_continuations(counts))
     logit = F.lit(float(weights[-1]))
     for i, (m, s, w) in enumerate(zip(mean, scale, weights)):
         logit = logit + (F.col("ratios")[i] - float(m)) / float(s) * float(w)
     score = 1 / (1 + F.exp(-logit))
     packed = documents.select(F.struct(*names).alias("doc"), "text")
-    return (_with_ratios(packed, model).withColumn("score", score).select("doc.*", "score")
+    return (_with_ratios(packed, ship(counts)).withColumn("score", score).select("doc.*", "score")
             .select(*names, held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
-def _with_ratios(rows: DataFrame, model: dict) -> DataFrame:
-    """Add the column ``ratios`` with the model's comparison of each row's text."""
-    shipped = rows.sparkSession.sparkContext.broadcast(model)
+def _filled(model: object, change: Callable) -> object:
+    """``model`` with ``change`` applied to each of its tables."""
+    if isinstance(model, dict):
+        return {k: _filled(v, change) for k, v in model.items()}
+    return change(model)
 
+
+def _sparse(table: object) -> object:
+    """A table as its shape, the places that are not zero, and their values: most slots are empty."""
+    if not isinstance(table, np.ndarray):
+        return table
+    at = np.flatnonzero(table).astype(np.int32)
+    return table.shape, at, table.ravel()[at]
+
+
+def _dense(table: object) -> object:
+    if not isinstance(table, tuple):
+        return table
+    shape, at, values = table
+    out = np.zeros(shape, dtype=np.float32)
+    out.ravel()[at] = values
+    return out
+
+
+def _with_ratios(rows: DataFrame, shipped: Broadcast) -> DataFrame:
+    """Add the column ``ratios`` with the comparison of each row's text by the models in ``shipped``."""
     @F.pandas_udf("array<double>")
     def compare(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = _filled(shipped.value, _dense)
         for batch in texts:
-            yield pd.Series(list(compare_texts(shipped.value, batch.tolist())))
+            yield pd.Series(list(compare_texts(model, batch.tolist())))
 
     return rows.withColumn("ratios", compare("text"))
 
