@@ -20,7 +20,7 @@ MARGIN = 0.15     # near the threshold: within this share of it, five standard e
 
 def line_key(line: Column) -> Column:
     """A line's hash; white space around it does not count, and a blank line has none."""
-    trimmed = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    trimmed = F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
