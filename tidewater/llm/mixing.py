@@ -158,10 +158,10 @@ def mix_to_targets(documents: DataFrame, labels: DataFrame, targets: dict[str, f
         return np.array([s or 0.0 for s in sums])
 
     present, steps = totals(F.lit(1.0)), []
-    if present.min(initial=0) > 0 or present.sum() > 0:
+    if present.sum() > 0:
         share = np.array(list(targets.values())) / sum(targets.values())
         present = np.maximum(present, 1e-9)
-        wanted = share * (total or (present / share)[present > 1].max())
+        wanted = share * (total or (present / share).max())
         last = np.inf
         while len(steps) < STEPS:
             missing = wanted - totals(_rate(F.col("memberships"), steps, least))
