@@ -22,12 +22,9 @@ from pyspark.sql import types as T
 
 from ..schemas import ENTITY_FIELDS
 
-_CORRUPT = "_corrupt_record"
-
 # Strict JSON: no single quotes, no bare NaN/Infinity, no comments.
 _STRICT_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
@@ -47,14 +44,16 @@ def strict_parse(value: str | Column, fields: Sequence[str]) -> tuple[Column, Co
     ``is_object`` is true when the text, ignoring surrounding JSON white space,
     is one JSON object.  Every requested field is read as text: strings
     unescaped, numbers, booleans, objects and arrays as their JSON text.
+
+    Spark's reader stops after the first JSON value, so the text is read as the
+    first element of an array with an empty object behind it: anything after
+    the text's own object breaks the array or changes its length.
     """
     v = _as_col(value)
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                          + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(v, schema, _STRICT_OPTIONS)
-    is_object = (v.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-                 & v.rlike(r"^[ \t\n\r]*\{") & v.rlike(r"\}[ \t\n\r]*$"))
-    return parsed, is_object
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    parsed = F.from_json(F.concat(F.lit("["), v, F.lit(",{}]")), schema, _STRICT_OPTIONS)
+    is_object = F.coalesce((F.size(parsed) == 2) & v.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    return F.get(parsed, F.lit(0)), is_object
 
 
 def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -126,11 +125,11 @@ def field_as_string(df: DataFrame, names: Sequence[str]) -> list[Column]:
 def field_as_int(text: str | Column) -> Column:
     """Text as a 32-bit integer: optional sign and ASCII digits only, in range; else null."""
     t = _as_col(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 # A decimal number with optional sign, fraction and exponent, or NaN/Infinity with optional sign.
-_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def field_as_double(text: str | Column) -> Column:

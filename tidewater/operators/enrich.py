@@ -13,7 +13,7 @@ Scale design
   ``enrich_current``, ``state_as_of``) are single ``groupBy(user_id)``
   aggregations with partial (map-side) aggregation, so a hot key costs one
   row per task before the shuffle.  Landed copies are removed inside the
-  aggregate (``array_distinct`` over entries that carry their position), so no
+  aggregate (sorted entries that carry their position), so no
   separate de-duplication shuffle of the raw records is needed.
 * The event history (``enrich_history``) depends only on the last
   ``retention`` of a key.  Triggers are partitioned by ``(user_id, bucket)``,
@@ -51,9 +51,24 @@ def _position() -> Column:
     return F.struct(F.col("event_time"), F.col("topic"), F.col("partition"), F.col("offset"))
 
 
+def distinct_in_order(entries: Column) -> Column:
+    """An array's entries sorted, each once; equal ones lie side by side, so no entry meets all others."""
+    once = lambda s: F.filter(s, lambda e, i: (i == 0) | ~e.eqNullSafe(F.get(s, i - 1)))
+    return F.get(F.transform(F.array(F.array_sort(entries)), once), F.lit(0))
+
+
 def _ordered_entities(entries: Column) -> Column:
     """Entries ``struct(event_time|t, topic, partition, offset, entity)``, copies removed, in order."""
-    return F.transform(F.array_sort(F.array_distinct(entries)), lambda e: e["entity"])
+    return F.transform(distinct_in_order(entries), lambda e: e["entity"])
+
+
+def users_without_addresses(routed: DataFrame) -> DataFrame:
+    """Each user's latest record, of users that no address record names."""
+    users = routed.groupBy("user_id").agg(
+        F.max_by(F.when(_is_user(), F.col("entity")), F.when(_is_user(), _position())).alias("user"),
+        F.max(_is_address()).alias("has_address"))
+    return users.filter(F.col("user").isNotNull() & ~F.col("has_address")).select(
+        *[F.col("user")[f].alias(f) for f in ENTITY_FIELDS])
 
 
 def latest_entity(routed: DataFrame) -> DataFrame:

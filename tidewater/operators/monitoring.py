@@ -121,7 +121,8 @@ def approx_distinct_daily(routed: DataFrame, key: str = "user_id", lg_k: int = 1
 
     A HyperLogLog sketch with 2^lg_k buckets per day (lg_k 16: about 0.4 %
     standard error, at most 64 KB per sketch); sketches merge map-side, so
-    only one small sketch per task and day is shuffled.
+    only one small sketch per task and day is shuffled.  The prefix makes an
+    empty key count, which a sketch would ignore.
     """
     return (routed.groupBy(F.to_date("event_time").alias("day"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias("users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("k"), key), lg_k)).cast("double").alias("users")))

@@ -147,8 +147,7 @@ def run_user_update_bursts(spark: SparkSession, tables: str, gap_s: float = QUIE
 
 
 def run_users_without_addresses(spark: SparkSession, tables: str) -> DataFrame:
-    current = enrich.enrich_current(entity_stream_input(spark, tables))
-    return current.filter(F.col("address_count") == 0).select("user_id", "email", "name")
+    return enrich.users_without_addresses(entity_stream_input(spark, tables)).select("user_id", "email", "name")
 
 
 def run_orphan_addresses(spark: SparkSession, tables: str) -> DataFrame:

@@ -214,8 +214,7 @@ def _file_writer(config: Mapping) -> Callable[[DataFrame, int], object]:
 
 
 def _console_writer(config: Mapping) -> Callable[[DataFrame, int], object]:
-    rows = _int_option(config, "rows", 20)
-    return lambda df, batch_id: print_rows(df.select(*public_columns(df)), rows)
+    return lambda df, batch_id: print_rows(df.select(*public_columns(df)))
 
 
 SINKS = {"kafka": _topic_writer, "file": _file_writer, "console": _console_writer}

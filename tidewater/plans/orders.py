@@ -71,7 +71,7 @@ def run_order_rule_failures(spark: SparkSession, tables: str) -> DataFrame:
 
 def valid_order_json(validated: DataFrame) -> DataFrame:
     """Valid orders as sink records: position, and the six fields with processed_time as JSON."""
-    body = F.to_json(F.struct(*[F.col(c) for c in (*ORDER_FIELDS, "processed_time")]))
+    body = F.to_json(F.struct(*[F.col(c) for c in (*ORDER_FIELDS, "processed_time")]), {"ignoreNullFields": "false"})
     return validated.filter(F.col("valid")).select(*POSITION, body.alias("value"))
 
 
