@@ -6,7 +6,7 @@ independent trees branches the documents by their minwise tokens: documents
 with the same least token under one hash function go down the same path with
 a probability equal to their similarity.  After ``DEPTH`` branchings a node
 of at most ``SMALL`` documents is compared exhaustively on the full sets, and
-a larger one branches on.  A pair at the threshold of 0.85 is missed by one
+a larger one branches by as many tokens again.  A pair at the threshold of 0.85 is missed by one
 tree with probability 1 - 0.85**3 = 0.39, and by all of them with 0.39**12,
 about one in 100,000.
 
@@ -112,11 +112,11 @@ def candidate_leaves(sets: DataFrame) -> DataFrame:
     paths = trees.select("id", "tree", F.xxhash64("tree", *[minimum(F.col("tree"), k) for k in range(DEPTH)]).alias("node"))
     level = stored(_sized(paths).withColumn("root", F.col("node")), "near-nodes")
     levels = [level]
-    for depth in range(DEPTH, MINIMA):
+    for depth in range(DEPTH, MINIMA, DEPTH):
         large = level.filter(F.col("size") > SMALL).drop("size")
         if large.isEmpty():
             break
-        next_node = F.xxhash64("node", minimum(F.col("tree"), F.lit(depth)))
+        next_node = F.xxhash64("node", *[minimum(F.col("tree"), depth + k) for k in range(DEPTH)])
         level = stored(_sized(large.join(sets, "id").select("id", "tree", next_node.alias("node"), "root")), "near-nodes")
         levels.append(level)
     small = reduce(DataFrame.unionAll, levels).filter(F.col("size") <= SMALL).select("node", "id")
