@@ -30,8 +30,8 @@ def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    return drop_near_copies(docs)
+    """One document of every group of near duplicates, which share four fifths of their shingles."""
+    return drop_near_copies(docs, threshold=80)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import corpus_pipeline
 from tidewater.llm.near_copies import drop_near_copies, near_copy_groups
 
 
@@ -39,3 +40,11 @@ def test_odd_rows_and_clashing_columns(spark):
                                "doc_id long, text string, component_id int")
     assert sorted(r.component_id for r in drop_near_copies(df).collect()) == [2, 3, 4, 5]
     assert drop_near_copies(df.limit(0)).collect() == []
+
+
+def test_corpus_drops_copies_from_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    fair = ["x"] + words[1:50] + ["y"] + words[51:80] + ["z"] + words[81:]  # 11 differ: 89 / 111 = 0.802
+    df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(fair))], "doc_id long, text string")
+    assert drop_near_copies(df).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.near_copies(spark, df, "").collect()] == [1]

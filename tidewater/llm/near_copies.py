@@ -34,7 +34,7 @@ from tidewater.llm.components import components
 from tidewater.llm.storage import read_table, stored
 
 SHINGLE = 5
-THRESHOLD = 85  # per cent
+THRESHOLD = 85  # per cent, unless the caller gives another
 TREES = 12
 DEPTH = 3
 MINIMA = 48     # hash functions; tree t branches by numbers 3t, 3t + 1, ... in turn
@@ -77,7 +77,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "minima": [_minima(s) if len(s) else None for s in sets]})
 
 
-def _linked_groups(leaf: pd.DataFrame) -> pd.DataFrame:
+def _linked_groups(leaf: pd.DataFrame, threshold: int) -> pd.DataFrame:
     """Compare a leaf's documents on their full sets; link each to the least id of its group."""
     leaf = leaf.drop_duplicates("id").sort_values("id")
     ids, sets = leaf["id"].tolist(), [shingles(t) for t in leaf["text"]]
@@ -91,7 +91,7 @@ def _linked_groups(leaf: pd.DataFrame) -> pd.DataFrame:
         present = np.zeros(len(vocabulary), dtype=np.int64)
         present[tokens[starts[i]:starts[i] + sizes[i]]] = 1
         shared = np.add.reduceat(present[tokens], starts)
-        near = 100 * shared >= THRESHOLD * (sizes[i] + sizes - shared)
+        near = 100 * shared >= threshold * (sizes[i] + sizes - shared)
         group[np.isin(group, group[near])] = group[near].min()
     return pd.DataFrame([(ids[i], ids[g]) for i, g in enumerate(group) if i != g], columns=["a", "b"]).astype("int64")
 
@@ -137,9 +137,12 @@ def candidate_leaves(sets: DataFrame) -> DataFrame:
     return members.select(F.xxhash64("members").alias("leaf"), F.explode("members").alias("id"))
 
 
-def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     threshold: int = THRESHOLD) -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every row of ``documents``.
 
+    Texts are linked from a similarity of ``threshold`` per cent.
+
     ``component_id`` is the least id reachable over links, the document's own
     if it has none, and ``kept`` marks the document of that id.  Null, empty
     and blank texts have no shingles and link with nothing.  A row without an
@@ -154,7 +157,7 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
                   .select("set_key", "first.*"), "near-sets")
     leaves = stored(candidate_leaves(sets.select("id", "minima")), "near-leaves")
     links = (leaves.join(documents, "id").select("leaf", "id", "text")
-             .groupBy("leaf").applyInPandas(lambda leaf: _linked_groups(leaf), "a bigint, b bigint"))
+             .groupBy("leaf").applyInPandas(lambda leaf: _linked_groups(leaf, threshold), "a bigint, b bigint"))
     groups = components(links)
     of_set = (sets.join(groups, sets["id"] == groups["node"], "left")
               .select("set_key", F.coalesce("component", "id").alias("component_id")))
@@ -163,9 +166,9 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     return found.union(alone).withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
 
 
-def drop_near_copies(documents: DataFrame) -> DataFrame:
+def drop_near_copies(documents: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The rows of ``documents`` that stay: one document of each group, and all that are alone."""
-    dropped = near_copy_groups(documents).filter("not kept").select(F.col("id").alias("dropped_id")).distinct()
+    dropped = near_copy_groups(documents, threshold=threshold).filter("not kept").select(F.col("id").alias("dropped_id")).distinct()
     return documents.join(dropped, documents["doc_id"] == F.col("dropped_id"), "left_anti")
 
 
