@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.llm.exact_copies import drop_exact_copies
 from tidewater.llm.mixing import domains_of, mix_to_targets, repeat_by_rate
 from tidewater.llm.near_copies import drop_near_copies
-from tidewater.llm.packing import pack_documents
+from tidewater.llm.packing import added_tokens, pack_documents
 from tidewater.llm.storage import read_table, stored
 from tidewater.llm.toxicity import drop_toxic
 
@@ -42,8 +42,9 @@ def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of all documents in training windows, with their token ids."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(docs, ranks, end_id=1, columns=["doc_id"])
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack_documents(docs, f"{tokenizer}.tiktoken", end_id=1, columns=["doc_id"],
+                          added=added_tokens(f"{tokenizer}.json"))
 
 
 STAGES = [("toxicity", toxicity), ("exact copies", exact_copies), ("near copies", near_copies),

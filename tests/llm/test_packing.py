@@ -72,3 +72,14 @@ def test_odd_rows(spark):
     assert [(p.doc_id, p.length) for p in pieces[:3]] == [(1, 1), (1, 1), (None, 1)]
     assert sum(p.length for p in pieces if p.doc_id == 2) == pieces[3].doc_tokens > 8 * 2048
     assert pack_documents(df.limit(0), RANKS, end_id=1).collect() == []
+
+
+def test_added_tokens_inside_a_text_are_one_id(spark, tmp_path):
+    # Texts made up for the test.
+    texts = ["<|endoftext|>", "One.  <|endoftext|> \n two<|endoftext|><|endoftext|>", "<|endoftext|", "<|ENDOFTEXT|> "]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    got = {p.doc_id: (p.doc_tokens, p.ids_crc32) for p in run_packed_windows(spark, str(tmp_path)).collect()}
+    ids = [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert ids[0] == [50256, 1]
+    assert got == {i: (len(x), zlib.crc32(np.array(x, dtype="<u4").tobytes())) for i, x in enumerate(ids)}

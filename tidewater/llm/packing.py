@@ -20,6 +20,7 @@ of a partition is padded.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import deque
 from collections.abc import Iterator
@@ -77,19 +78,25 @@ def _cut_points(ids: np.ndarray, ends: np.ndarray, closes: np.ndarray) -> tuple[
     return points, penalty[points]
 
 
-def load_tokenizer(rank_file: str):
+def added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """The tokens that a tokenizer's JSON file adds to its vocabulary, with their ids."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def load_tokenizer(rank_file: str, added: dict[str, int]):
     """The byte-pair tokenizer of a rank file, and for each id whether its text ends a sentence or a line.
 
-    Names of special tokens inside a text are ordinary text.
+    A token of ``added`` is one id wherever its name stands in a text.
     """
     import tiktoken
 
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    closes = np.zeros(max(ranks.values()) + 1, dtype=bool)
+    closes = np.zeros(max(*ranks.values(), *added.values()) + 1, dtype=bool)
     for token, rank in ranks.items():
         closes[rank] = token.rstrip(b" \"')]").endswith((b".", b"!", b"?", b"\n"))
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), closes
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added), closes
 
 
 class _Packer:
@@ -137,14 +144,16 @@ class _Packer:
 
 
 def pack_documents(documents: DataFrame, rank_file: str, end_id: int, text_col: str = "text",
-                   columns: list[str] | None = None, window: int = WINDOW) -> DataFrame:
+                   columns: list[str] | None = None, window: int = WINDOW,
+                   added: dict[str, int] | None = None) -> DataFrame:
     """One row per piece of a document in a training window.
 
     Returns ``columns`` of the document (all but the text by default) with
     ``start`` and ``length`` of the piece in the document's tokens, the piece's
     ``token_ids`` (unsigned 32-bit, little-endian), ``doc_tokens``, and the
     ``sequence_id`` and ``offset`` where it lies.  Each document's tokens are
-    those of its text followed by ``end_id``; a null text is empty, so it is
+    those of its text, in which each name in ``added`` is the one id given
+    there, followed by ``end_id``; a null text is empty, so it is
     the one token ``end_id``.  A text longer than a window fills several.
     Repeated rows are packed each time.  Input columns named like a returned
     one are replaced.
@@ -155,7 +164,7 @@ def pack_documents(documents: DataFrame, rank_file: str, end_id: int, text_col:
     schema = T.StructType([rows.schema["doc"], *T.StructType.fromDDL(PIECE).fields])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, closes = load_tokenizer(rank_file)
+        tokenizer, closes = load_tokenizer(rank_file, added or {})
         packer = _Packer(window, closes, TaskContext.get().partitionId() << 33)
         kept: dict[int, pa.StructScalar] = {}  # columns of the documents not wholly packed yet
         row = 0
@@ -170,7 +179,7 @@ def pack_documents(documents: DataFrame, rank_file: str, end_id: int, text_col:
         for batch in batches:
             doc_type = batch.schema.field("doc").type
             for doc, text in zip(batch.column("doc"), batch.column("text")):
-                ids = tokenizer.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 kept[row] = doc
                 if pieces := list(packer.add(row, np.append(ids, np.uint32(end_id)))):
                     yield emit(pieces)
@@ -187,6 +196,7 @@ def pack_documents(documents: DataFrame, rank_file: str, end_id: int, text_col:
 def run_packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into windows of 2048 tokens, with a checksum of each piece's ids."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    pieces = pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), end_id=1)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    pieces = pack_documents(documents, f"{tokenizer}.tiktoken", end_id=1, added=added_tokens(f"{tokenizer}.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
