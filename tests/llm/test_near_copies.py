@@ -48,3 +48,19 @@ def test_corpus_drops_copies_from_four_fifths(spark):
     df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(fair))], "doc_id long, text string")
     assert drop_near_copies(df).count() == 2
     assert [r.doc_id for r in corpus_pipeline.near_copies(spark, df, "").collect()] == [1]
+
+
+def test_large_family_keeps_members_with_a_single_partner(spark):
+    words = [f"w{i}" for i in range(150)]  # 146 shingles
+    texts = []
+    for i in range(1500):
+        copy = list(words)
+        copy[5 + 5 * (i % 28)] = f"x{i}"
+        texts.append(copy)
+    for i in range(300):  # 136 / 156 with one text, at most 131 / 161 with all others
+        copy = list(texts[i])
+        for k in (7, 14):
+            copy[5 + 5 * ((i + k) % 28)] = f"y{i}-{k}"
+        texts.append(copy)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in near_copy_groups(df).collect()} == {0}

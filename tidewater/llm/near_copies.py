@@ -1,19 +1,20 @@
 """Near duplicates by a chosen-path similarity join over minwise tokens.
 
 A document is the set of its distinct five-word shingles; two are linked when
-their sets' Jaccard similarity reaches the threshold.  Each of ``TREES``
-independent trees branches the documents by their minwise tokens: documents
+their sets' Jaccard similarity reaches the threshold.  Several
+independent trees branch the documents by their minwise tokens: documents
 with the same least token under one hash function go down the same path with
 a probability equal to their similarity.  After ``DEPTH`` branchings a node
-of at most ``SMALL`` documents is compared exhaustively on the full sets, and
-a larger one branches by as many tokens again.  A pair at the threshold of 0.85 is missed by one
-tree with probability 1 - 0.85**3 = 0.39, and by all of them with 0.39**12,
-about one in 100,000.
+of at most ``SMALL`` documents is compared exhaustively on the full sets.
+There are as many trees as it takes to miss a pair at the threshold in all of
+them with a probability of at most ``MISSED``.
 
-Large groups of very similar documents never branch apart quickly.  Their
-members are therefore also compared with the node's hub, the member that
-stays longest with the majority, in blocks of at most ``SMALL``: enough to
-connect the group at a cost linear in its size.
+Larger nodes hold large groups of very similar documents.  Random blocks of
+their members are compared first, which connects most of a group at a cost
+linear in its size.  An exact join then finds every link that is left between
+different groups: two sets that reach the threshold share one of their rarest
+shingles, so documents with such a shingle in common are compared unless they
+are in one group already.
 
 Equal sets are one document throughout, whatever their number, and join its
 group at the end.
@@ -22,8 +23,8 @@ group at the end.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,11 +36,9 @@ from tidewater.llm.storage import read_table, stored
 
 SHINGLE = 5
 THRESHOLD = 85  # per cent, unless the caller gives another
-TREES = 12
-DEPTH = 3
-MINIMA = 48     # hash functions; tree t branches by numbers 3t, 3t + 1, ... in turn
+MISSED = 1e-5
+DEPTH = 3       # hash functions of each tree, which no other tree uses
 SMALL = 200
-_FACTORS = np.random.default_rng(20).integers(0, 2**63, size=MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,21 +59,27 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(out)
 
 
-def _minima(shingle_set: np.ndarray) -> np.ndarray:
+def _trees(threshold: int) -> int:
+    """How many trees miss a pair at the threshold with a probability of at most ``MISSED``."""
+    return math.ceil(math.log(MISSED) / math.log(1 - min(threshold / 100, 0.99) ** DEPTH))
+
+
+def _minima(shingle_set: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The least token under each hash function, as 32-bit integers."""
-    least = np.full(MINIMA, np.iinfo(np.uint64).max, dtype=np.uint64)
+    least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingle_set), 1 << 14):
-        np.minimum(least, (shingle_set[at:at + (1 << 14)] * _FACTORS[:, None]).min(axis=1), out=least)
+        np.minimum(least, (shingle_set[at:at + (1 << 14)] * factors[:, None]).min(axis=1), out=least)
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketches(batches: Iterator[pd.DataFrame], functions: int) -> Iterator[pd.DataFrame]:
+    factors = np.random.default_rng(20).integers(0, 2**63, size=functions, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
         sets = [shingles(t) for t in batch["text"]]
         yield pd.DataFrame({
             "id": batch["id"], "n_shingles": [len(s) for s in sets],
             "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-            "minima": [_minima(s) if len(s) else None for s in sets]})
+            "minima": [_minima(s, factors) if len(s) else None for s in sets]})
 
 
 def _linked_groups(leaf: pd.DataFrame, threshold: int) -> pd.DataFrame:
@@ -102,39 +107,60 @@ def _sized(rows: DataFrame) -> DataFrame:
     return rows.join(sizes, "node")
 
 
-def candidate_leaves(sets: DataFrame) -> DataFrame:
-    """``(leaf, id)``: sets of at most ``SMALL`` documents, and a hub, that are to be compared.
+def _leaves(nodes: DataFrame) -> DataFrame:
+    """``(leaf, id)`` for nodes of ``(node, id)``; nodes with the same members are one leaf."""
+    # Near copies meet in most trees: comparing each set of members once is enough.
+    members = nodes.groupBy("node").agg(F.array_sort(F.collect_set("id")).alias("members")).select("members").distinct()
+    return members.select(F.xxhash64("members").alias("leaf"), F.explode("members").alias("id"))
+
+
+def tree_nodes(sets: DataFrame, trees: int) -> DataFrame:
+    """``(node, id, size)``: the trees' nodes of more than one document.
 
     ``sets`` has one row per distinct shingle set: ``id`` and ``minima``.
     """
-    minimum = lambda tree, level: F.get("minima", (tree * DEPTH + level) % MINIMA)
-    trees = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-    paths = trees.select("id", "tree", F.xxhash64("tree", *[minimum(F.col("tree"), k) for k in range(DEPTH)]).alias("node"))
-    level = stored(_sized(paths).withColumn("root", F.col("node")), "near-nodes")
-    levels = [level]
-    for depth in range(DEPTH, MINIMA, DEPTH):
-        large = level.filter(F.col("size") > SMALL).drop("size")
-        if large.isEmpty():
-            break
-        next_node = F.xxhash64("node", *[minimum(F.col("tree"), depth + k) for k in range(DEPTH)])
-        level = stored(_sized(large.join(sets, "id").select("id", "tree", next_node.alias("node"), "root")), "near-nodes")
-        levels.append(level)
-    small = reduce(DataFrame.unionAll, levels).filter(F.col("size") <= SMALL).select("node", "id")
-
-    # Members of large nodes meet the hub: the member found in large company most often on its way down.
-    large_root = levels[0].filter(F.col("size") > SMALL)
-    stays = reduce(DataFrame.unionAll, [x.select("root", "id", F.lit(k).alias("k")) for k, x in enumerate(levels)])
-    hubs = (stays.join(large_root.select("root").distinct(), "root", "left_semi").groupBy("root")
-            .agg(F.max(F.struct("k", (-F.col("id")).alias("id"))).alias("hub"))
-            .select("root", (-F.col("hub.id")).alias("hub")))
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / SMALL))
-    blocks = large_root.join(hubs, "root").select(F.xxhash64("root", block, F.lit("block")).alias("node"), "id", "hub")
-    hub_rows = blocks.select("node", F.col("hub").alias("id")).distinct()
+    path = [F.get("minima", F.col("tree") * DEPTH + k) for k in range(DEPTH)]
+    return _sized(sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+                  .select("id", F.xxhash64("tree", *path).alias("node")))
 
-    # Near copies meet in most trees: comparing each set of members once is enough.
-    members = (small.union(blocks.select("node", "id")).union(hub_rows).groupBy("node")
-               .agg(F.array_sort(F.collect_set("id")).alias("members")).select("members").distinct())
-    return members.select(F.xxhash64("members").alias("leaf"), F.explode("members").alias("id"))
+
+def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for i, text in zip(batch["id"], batch["text"]):
+            tokens = shingles(text)
+            yield pd.DataFrame({"id": i, "n_shingles": len(tokens), "token": tokens.view(np.int64)})
+
+
+def nodes_between_groups(documents: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
+    """``(node, id)``: nodes in which all pairs meet that reach the threshold and are in different groups.
+
+    ``groups`` has the ``component`` of each ``node`` that has links so far.
+    With shingles in one order for all, two sets that share ``t`` of the
+    larger one's ``n`` have one in common among the first ``n - t + 1`` of each.
+    """
+    tokens = stored(documents.dropDuplicates(["id"]).mapInPandas(_tokens, "id bigint, n_shingles bigint, token bigint"),
+                    "near-tokens")
+    uses = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    # Rare shingles come first; those of a single text lead and meet nothing.
+    met = tokens.join(uses, "token").groupBy("id").agg(
+        F.max("n_shingles").alias("n"), F.array_sort(F.collect_list(F.struct("uses", "token"))).alias("met"))
+    first = (F.size("met") + 1 - F.ceil(F.col("n") * threshold / 100)).cast("int")
+    rare = met.filter(first > 0).select("id", F.explode(F.slice("met", F.lit(1), first)["token"]).alias("token"))
+    rare = stored(rare.join(groups, rare["id"] == groups["node"], "left")
+                  .select("token", "id", F.coalesce("component", "id").alias("component")), "near-rare")
+
+    # Members of a shingle's largest group need not meet each other, only the others.
+    per_group = rare.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (per_group.groupBy("token").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
+             .filter("n > largest.n").select("token", F.col("largest.component").alias("largest"),
+                                             F.ceil(F.col("n") / SMALL).cast("int").alias("blocks"),
+                                             F.ceil((F.col("n") - F.col("largest.n")) / SMALL).cast("int").alias("other_blocks")))
+    rows = rare.join(mixed, "token")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    everyone = rows.select("token", block("blocks").alias("i"), each("other_blocks").alias("j"), "id")
+    others = rows.filter("component != largest").select("token", each("blocks").alias("i"), block("other_blocks").alias("j"), "id")
+    return everyone.union(others).select(F.xxhash64("token", "i", "j").alias("node"), "id")
 
 
 def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -150,15 +176,24 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     that repeat an id and a text are one document and get equal answers.
     """
     documents = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    rows = stored(documents.mapInPandas(_sketches, "id bigint, n_shingles bigint, set_key binary, minima array<int>"),
-                  "near-sketches")
+    trees = _trees(threshold)
+    rows = stored(documents.mapInPandas(lambda batches: _sketches(batches, trees * DEPTH),
+                                        "id bigint, n_shingles bigint, set_key binary, minima array<int>"), "near-sketches")
     named = rows.filter("n_shingles > 0 and id is not null")
     sets = stored(named.groupBy("set_key").agg(F.min(F.struct("id", "minima")).alias("first"))
                   .select("set_key", "first.*"), "near-sets")
-    leaves = stored(candidate_leaves(sets.select("id", "minima")), "near-leaves")
-    links = (leaves.join(documents, "id").select("leaf", "id", "text")
-             .groupBy("leaf").applyInPandas(lambda leaf: _linked_groups(leaf, threshold), "a bigint, b bigint"))
-    groups = components(links)
+
+    def linked(nodes: DataFrame) -> DataFrame:
+        return (stored(_leaves(nodes), "near-leaves").join(documents, "id").select("leaf", "id", "text")
+                .groupBy("leaf").applyInPandas(lambda leaf: _linked_groups(leaf, threshold), "a bigint, b bigint"))
+
+    nodes = stored(tree_nodes(sets.select("id", "minima"), trees), "near-nodes")
+    block = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("size") / SMALL))
+    groups = components(linked(nodes.select(F.xxhash64("node", block).alias("node"), "id")))
+    crowded = nodes.filter(F.col("size") > SMALL).select("id").distinct()
+    if not crowded.isEmpty():
+        left = linked(nodes_between_groups(documents.join(crowded, "id"), groups, threshold))
+        groups = components(left.union(groups))
     of_set = (sets.join(groups, sets["id"] == groups["node"], "left")
               .select("set_key", F.coalesce("component", "id").alias("component_id")))
     found = named.join(of_set, "set_key").select("id", "n_shingles", "component_id")
