@@ -50,3 +50,14 @@ def test_weak_parts_need_complementary_ones_in_scope(spark):
     got = {r.id: [s.kind for s in r.credentials] for r in find_credentials(rows).collect()}
     assert got == {0: [], 1: ["login", "assign"], 2: [], 3: ["login", "assign", "endpoint"], 4: ["assign"], 5: [],
                    6: ["login", "opaque"]}
+
+
+def test_long_parts_do_not_use_up_the_scope(spark):
+    # Credentials here are made up for the test.
+    key, opaque, url = "0123456789abcdef" * 16, "Zk3vQ9xWb7LmT2pRs8Yd", "https://db.example.com/" + "q" * 250
+    texts = [f"{key} user=alice", f"{key}{' ' * 200}user=alice", f"{key}{' ' * 201}user=alice",
+             f"{url} user=alice {opaque}", f"password={'q' * 250}.{opaque} user=alice"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: [s.kind for s in r.credentials] for r in find_credentials(rows).collect()}
+    assert got == {0: ["hex", "login"], 1: ["hex", "login"], 2: ["hex"], 3: ["endpoint", "login", "opaque"],
+                   4: ["assign", "login"]}  # the token is a part of the password

@@ -3,9 +3,10 @@
 Assignments of secrets, access identifiers and long hexadecimal strings are
 reported wherever they stand.  Weaker candidates are parts of a credential
 set: a login name, an opaque token, an endpoint's address.  They are reported
-only when complementary parts stand within ``SCOPE`` characters: a login next
-to a secret, a token next to an identifier, an endpoint next to both.  The
-parts meet in an interval join on (document, stretch of ``SCOPE`` characters).
+only when at most ``SCOPE`` characters lie between them and complementary
+parts: a login next to a secret, a token next to an identifier, an endpoint
+next to both.  The parts meet in an interval join on (document, stretch of
+``SCOPE`` characters), where each part is in every stretch that it touches.
 
 Everything runs in the engine's own string and array functions.
 """
@@ -60,11 +61,11 @@ def _located(matches: DataFrame) -> DataFrame:
 
 def _in_company(parts: DataFrame) -> DataFrame:
     """The weak parts that have complementary parts within ``SCOPE`` and overlap no strong one."""
-    stretch = F.floor(F.col("start") / SCOPE)
-    weak = parts.filter(F.col("kind").isin(*WEAK)).withColumn("stretch", F.explode(F.array(*[stretch + d for d in (-1, 0, 1)])))
+    stretches = lambda beyond: F.explode(F.sequence(F.floor(F.col("start") / SCOPE) - beyond, F.floor(F.col("end") / SCOPE) + beyond))
+    weak = parts.filter(F.col("kind").isin(*WEAK)).withColumn("stretch", stretches(1))
     others = parts.select("row", F.col("kind").alias("other"), F.col("start").alias("other_start"),
-                          F.col("end").alias("other_end"), stretch.alias("stretch"))
-    near = F.abs(F.col("start") - F.col("other_start")) <= SCOPE
+                          F.col("end").alias("other_end"), stretches(0).alias("stretch"))
+    near = (F.col("other_start") - F.col("end") <= SCOPE) & (F.col("start") - F.col("other_end") <= SCOPE)
     covers = F.col("other").isin(*STRONG) & (F.col("other_start") < F.col("end")) & (F.col("other_end") > F.col("start"))
     # Two weak readings of the same characters are no company for each other.
     apart = (F.col("other_start") >= F.col("end")) | (F.col("other_end") <= F.col("start"))
