@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm.mixing import TARGETS, domains_of, mix_to_targets, repeat_by_rate
-from tidewater.llm.toxicity import drop_toxic, score_toxicity
+from tidewater.llm.toxicity import continuation_counts, drop_toxic, score_toxicity
 
 DOCUMENT = "doc_id long, text string, score string"
 
@@ -47,3 +47,12 @@ def test_mixing_odd_rows(spark):
     df = spark.createDataFrame([(1, None, "a"), (None, "", "b"), (2, "some words", None)], "doc_id long, text string, rate string")
     none = spark.createDataFrame([], "doc_id long, domain string")
     assert mix_to_targets(df, none, least=1.0).count() == 3 and mix_to_targets(df.limit(0), none).collect() == []
+
+
+def test_copies_add_no_continuations(spark):
+    words = [a + b + c for a in "abcdefgh" for b in "abcdefgh" for c in "abcde"]  # 320 words
+    text = " ".join(f"{w} target" for w in words)
+    df = spark.createDataFrame([(text, i % 2, 0) for i in range(20)] + [("new target", 1, 0), ("target", 0, 1)],
+                               "text string, part int, toxic int").repartition(4)
+    target = continuation_counts(df).filter(F.col("word") == F.lit(b"target")).first()
+    assert (target.ordinary_0, target.ordinary_1, target.toxic_0, target.toxic_1) == (320, 321, 1, 1)

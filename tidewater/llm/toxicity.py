@@ -39,7 +39,6 @@ ORDER = 6           # bytes of an n-gram: up to five of context and the one pred
 DISCOUNT = 0.9
 SLOTS = 1_048_573   # a prime; n-grams of one table that share a slot add up
 WORD_SLOTS = 4_194_301
-CONTEXT_BITS = 63   # different words before a word are counted by the bits they set
 FITTED_ROWS = 20_000  # most labelled documents that the logistic model is fitted on
 MARKED = 4.0        # log-ratio from which a word counts as marked
 START = b"\x01"     # opens and closes a word
@@ -90,20 +89,19 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Uses of each word by part and class, with the bits set by the words before it."""
+    """The different pairs of a word and the one before it, as a hash, by part and class."""
     for batch in batches:
         for (part, toxic), rows in batch.groupby(["part", "toxic"]):
             for _, lists, names in _chunks(rows["text"].tolist()):
                 if not names:
                     continue
-                hashes = np.append(_hashes(list(names)), 0)
+                hashes = np.append(_hashes(list(names)), -1)  # nothing before a text's first word
                 word = np.fromiter((names[w] for words in lists for w in words), dtype=np.int64)
                 before = np.roll(word, 1)
-                before[np.cumsum([0, *map(len, lists)])[:-1] % len(word)] = -1  # nothing before a text's first word
-                seen = np.zeros(len(names), dtype=np.int64)
-                np.bitwise_or.at(seen, word, np.int64(1) << hashes[before] % CONTEXT_BITS)
-                yield pd.DataFrame({"word": list(names), "part": part, "toxic": toxic,
-                                    "uses": np.bincount(word, minlength=len(names)), "seen": seen})
+                before[np.cumsum([0, *map(len, lists)])[:-1] % len(word)] = len(names)
+                word, before = np.divmod(np.unique(word * len(hashes) + before), len(hashes))
+                yield pd.DataFrame({"word": np.array(list(names), dtype=object)[word], "before": hashes[before],
+                                    "part": part, "toxic": toxic})
 
 
 def _count_spellings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,25 +202,28 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return mean, scale, w
 
 
-def _continuations(counts: DataFrame) -> DataFrame:
-    """``word``, its hash ``key``, and the number of different words before it in each class.
+def continuation_counts(labelled: DataFrame) -> DataFrame:
+    """Per ``word``, the number of different words before it in each class.
 
-    That number is estimated from the bits the words before it have set; where
-    nearly all bits are set, the word is common and its uses count instead.
+    ``labelled`` has ``text``, ``part`` (0 or 1) and ``toxic``.  The columns
+    ``toxic_0`` and ``ordinary_0`` count part 0 alone, ``toxic_1`` and
+    ``ordinary_1`` both parts.
     """
-    merged = counts.groupBy("word").agg(*[f(f"{c}_{k}").alias(f"{c}_{k}") for c in ("toxic", "ordinary")
-                                          for k, f in (("uses", F.sum), ("seen", F.bit_or))])
+    pairs = (labelled.mapInPandas(_count_words, "word binary, before bigint, part int, toxic int")
+             .groupBy("word", "before", "toxic").agg(F.min("part").alias("part")))
+    return pairs.groupBy("word").agg(*[
+        F.count(F.when((F.col("toxic") == y) & (F.col("part") <= last), 1)).alias(f"{c}_{last}")
+        for c, y in (("toxic", 1), ("ordinary", 0)) for last in (0, 1)])
 
+
+def _continuations(counts: DataFrame, last: int) -> DataFrame:
+    """``word``, its hash ``key``, and its counts ``toxic`` and ``ordinary`` in the parts up to ``last``."""
     @F.pandas_udf("bigint")
     def key(words: pd.Series) -> pd.Series:
         return pd.Series(_hashes(words.tolist()))
 
-    def contexts(c: str) -> Column:
-        uses, bits = F.coalesce(f"{c}_uses", F.lit(0)), F.bit_count(F.coalesce(f"{c}_seen", F.lit(0)))
-        distinct = F.round(-CONTEXT_BITS * F.log(1 - bits / CONTEXT_BITS)).cast("bigint")
-        return F.when(bits < CONTEXT_BITS - 3, F.least(uses, distinct)).otherwise(uses).alias(c)
-
-    return merged.select("word", key("word").alias("key"), contexts("toxic"), contexts("ordinary"))
+    return (counts.select("word", *[F.col(f"{c}_{last}").alias(c) for c in ("toxic", "ordinary")])
+            .filter("toxic + ordinary > 0").withColumn("key", key("word")))
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -241,15 +242,11 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     # Part 1 is left out of the counts while the logistic model is fitted.
     part = (fold(F.col("id")) == 4).cast("int")
     labelled = texts.join(learnt, "id").select("text", part.alias("part"), "toxic")
-    counted = labelled.mapInPandas(_count_words, "word binary, part int, toxic int, uses bigint, seen bigint")
-    merged = [f for c, y in (("toxic", 1), ("ordinary", 0)) for f in (
-        F.sum(F.when(F.col("toxic") == y, F.col("uses"))).alias(f"{c}_uses"),
-        F.bit_or(F.when(F.col("toxic") == y, F.col("seen"))).alias(f"{c}_seen"))]
-    counts = stored(counted.groupBy("word", "part").agg(*merged), "word-counts")
+    counts = stored(continuation_counts(labelled), "word-counts")
 
     fitted_on = learnt.filter(fold(F.col("id")) == 4).orderBy(F.xxhash64("id"), "id").limit(FITTED_ROWS)
-    ship = lambda counted: spark.sparkContext.broadcast(_filled(language_models(_continuations(counted)), _sparse))
-    first = ship(counts.filter("part = 0"))
+    ship = lambda last: spark.sparkContext.broadcast(_filled(language_models(_continuations(counts, last)), _sparse))
+    first = ship(0)
     sample = _with_ratios(texts.join(F.broadcast(fitted_on), "id"), first).select("toxic", "ratios").toPandas()
     first.destroy()
     names = [c for c in documents.columns if c not in ("held_out", "score", "predicted")]
@@ -262,7 +259,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
         logit = logit + (F.col("ratios")[i] - float(m)) / float(s) * float(w)
     score = 1 / (1 + F.exp(-logit))
     packed = documents.select(F.struct(*names).alias("doc"), "text")
-    return (_with_ratios(packed, ship(counts)).withColumn("score", score).select("doc.*", "score")
+    return (_with_ratios(packed, ship(1)).withColumn("score", score).select("doc.*", "score")
             .select(*names, held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
