@@ -83,3 +83,16 @@ def test_added_tokens_inside_a_text_are_one_id(spark, tmp_path):
     ids = [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
     assert ids[0] == [50256, 1]
     assert got == {i: (len(x), zlib.crc32(np.array(x, dtype="<u4").tobytes())) for i, x in enumerate(ids)}
+
+
+def test_long_runs_of_white_space(spark, tmp_path):
+    # Texts made up for the test.
+    texts = ["a" + " " * 2_000_000 + "b", "a" + "\n" * 2_000_000 + "b", " " * 2_000_000, "a" + "\n" * 1_500_000 + " b\x1c" + " " * 20_000 + "\n."]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer, ids = Tokenizer.from_file(TOKENIZER), defaultdict(list)
+    for p in run_packed_windows(spark, str(tmp_path)).collect():
+        ids[p.doc_id].append((p.start, p.length, p.ids_crc32))
+    for i, text in enumerate(texts):
+        whole = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], dtype="<u4")
+        assert sum(n for _, n, _ in ids[i]) == len(whole)
+        assert all(crc == zlib.crc32(whole[start:start + n].tobytes()) for start, n, crc in ids[i])

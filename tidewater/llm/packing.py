@@ -19,7 +19,6 @@ of a partition is padded.
 
 from __future__ import annotations
 
-import base64
 import json
 import os
 from collections import deque
@@ -33,14 +32,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.storage import read_table
+from tidewater.llm.tokens import ByteTokenizer
 
 WINDOW = 2048
 SENTENCE_CUT = 4    # tokens of padding that cutting a document after a sentence is worth
 INNER_CUT = 24      # the same inside a sentence
 INNER_STEP = 64     # a cut inside a sentence is considered every so many tokens
 BLOCK_WINDOWS = 256
-#: How the byte-level vocabulary splits a text before merging bytes (possessive, so it never backtracks).
-SPLIT = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 PIECE = "start bigint, length bigint, token_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -89,14 +87,11 @@ def load_tokenizer(rank_file: str, added: dict[str, int]):
 
     A token of ``added`` is one id wherever its name stands in a text.
     """
-    import tiktoken
-
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    closes = np.zeros(max(*ranks.values(), *added.values()) + 1, dtype=bool)
-    for token, rank in ranks.items():
+    tokenizer = ByteTokenizer(rank_file, added)
+    closes = np.zeros(max(*tokenizer.ranks.values(), *added.values()) + 1, dtype=bool)
+    for token, rank in tokenizer.ranks.items():
         closes[rank] = token.rstrip(b" \"')]").endswith((b".", b"!", b"?", b"\n"))
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added), closes
+    return tokenizer, closes
 
 
 class _Packer:
@@ -179,7 +174,7 @@ def pack_documents(documents: DataFrame, rank_file: str, end_id: int, text_col:
         for batch in batches:
             doc_type = batch.schema.field("doc").type
             for doc, text in zip(batch.column("doc"), batch.column("text")):
-                ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = tokenizer(text.as_py() or "")
                 kept[row] = doc
                 if pieces := list(packer.add(row, np.append(ids, np.uint32(end_id)))):
                     yield emit(pieces)
