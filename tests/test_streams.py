@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from tidewater.plans import changes as PC
-from tidewater.plans import delivery, entities, orders
+from tidewater.operators.enrich import enriched_schema
+from tidewater.plans import delivery, entities, orders, streams
 from tidewater.streaming import changes as SC
 from tidewater.streaming import entities as SE
 from tidewater.sinks.files import read_committed
@@ -74,21 +75,6 @@ def test_decode_route_stream(spark, tmp_path, entity_chunks):
     assert _rows(got) == _rows(expected)
 
 
-def test_debounce_stream(spark, tmp_path, entity_chunks):
-    out, cp, control = str(tmp_path / "out"), str(tmp_path / "cp"), str(tmp_path / "control")
-    make_folder(spark, control)
-
-    def start(raw):
-        return SE.start_debounce(raw.unionByName(landed_stream(spark, control)), out, cp)
-
-    _two_runs(spark, entity_chunks, str(tmp_path / "in"), start)
-    SE.heartbeat(spark, control)
-    run_until_done(start(landed_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)))
-    got = read_committed(spark, out, SE.DEBOUNCED_SCHEMA)
-    expected = entities.run_debounce_latest(spark, os.path.join(data_root(), "sf0.001"))
-    assert _rows(got.select(*expected.columns)) == _rows(expected)
-
-
 def _not_behind(spark, chunks, folder, delay_us=86400 * 10**6):
     """The staged records that no batch treats as behind, landed as ``topic_records`` in ``folder``."""
     kept, seen_max = None, None
@@ -103,14 +89,46 @@ def _not_behind(spark, chunks, folder, delay_us=86400 * 10**6):
     return folder
 
 
-def test_enrichment_stream(spark, tmp_path, entity_chunks):
-    job = SE.EnrichmentStream(spark, str(tmp_path / "job"))
-    _two_runs(spark, entity_chunks, str(tmp_path / "in"), job.start)
+@pytest.fixture(scope="module")
+def timed_chunks(spark, tmp_path_factory):
+    """The landed records in stretches of event time, so that none is ever behind."""
+    return _stage(spark, "topic_records", str(tmp_path_factory.mktemp("timed-chunks")), by_time=True)
+
+
+@pytest.mark.parametrize("stream, batch", [
+    (streams.run_debounce_stream, entities.run_debounce_latest),
+    (streams.run_topic_traffic_hourly_stream, entities.run_topic_traffic_hourly),
+    (streams.run_user_address_enrichment_stream, delivery.run_user_address_enrichment_job),
+])
+def test_stream_run_again_as_files_land(spark, tmp_path, timed_chunks, stream, batch):
+    """After every part the result is the batch's over what has landed, so each end of input is taken back."""
+    tables = tmp_path / "tables"
+    landing = str(tables / "topic_records.parquet")
+    for upto in (2, 3, CHUNKS):
+        _feed(spark, timed_chunks, landing, upto)
+        assert _rows(stream(spark, str(tables), folder=str(tmp_path / "job"))) == _rows(batch(spark, str(tables)))
+
+
+def test_enrichment_stream_leaves_out_records_behind(spark, tmp_path, entity_chunks):
+    job = SE.enrichment_stream(spark, str(tmp_path / "job"), quiet_s=None)
+    _two_runs(spark, entity_chunks, str(tmp_path / "in"), lambda raw: job.start(SE.routed_stream(raw)))
     job.finish()
     tables = _not_behind(spark, entity_chunks, str(tmp_path / "kept"))
-    expected = delivery.run_user_address_enrichment_job(spark, tables, output=str(tmp_path / "batch"))
-    assert _rows(job.read()) == _rows(expected)
-    assert len(job.progress.batches()) >= CHUNKS
+    got = read_committed(spark, str(tmp_path / "job" / "history"), enriched_schema())
+    assert _rows(got) == _rows(entities.run_enrich_history(spark, tables))
+    rejected = read_committed(spark, str(tmp_path / "job" / "quarantine"), "topic string, partition int, offset bigint, reason string")
+    expected = entities.run_route_rejects(spark, os.path.join(data_root(), "sf0.001"))
+    assert rejected.distinct().count() == expected.count()
+
+
+def test_history_stream_takes_the_backlog_that_is_not_behind(spark, tmp_path):
+    tables = os.path.join(data_root(), "sf0.001")
+    landed, late = (spark.read.parquet(f"{tables}/{t}_records.parquet") for t in ("topic", "late"))
+    latest = landed.agg(F.max("event_time")).first()[0]
+    kept = late.filter(F.col("event_time") >= F.lit(latest) - F.expr("interval 24 hours"))
+    assert 0 < kept.count() < late.count()
+    landed.unionByName(kept).write.parquet(str(tmp_path / "topic_records.parquet"))
+    assert _rows(streams.run_enrich_history_stream(spark, tables)) == _rows(entities.run_enrich_history(spark, str(tmp_path)))
 
 
 def test_current_upsert_stream(spark, tmp_path, entity_chunks):
@@ -151,19 +169,3 @@ def test_order_validation_stream(spark, tmp_path):
     expected = orders.run_order_validation_job(spark, os.path.join(data_root(), "sf0.001"),
                                                output=str(tmp_path / "batch"))
     assert _rows(got) == _rows(expected)
-
-
-def test_traffic_stream(spark, tmp_path):
-    chunks = _stage(spark, "topic_records", str(tmp_path / "chunks"), by_time=True)
-    out, cp, control = str(tmp_path / "out"), str(tmp_path / "cp"), str(tmp_path / "control")
-    make_folder(spark, control)
-
-    def start(raw):
-        return SE.start_traffic(raw.unionByName(landed_stream(spark, control)), out, cp)
-
-    _two_runs(spark, chunks, str(tmp_path / "in"), start)
-    SE.heartbeat(spark, control)
-    run_until_done(start(landed_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)))
-    got = read_committed(spark, out, SE.TRAFFIC_SCHEMA)
-    expected = entities.run_topic_traffic_hourly(spark, os.path.join(data_root(), "sf0.001"))
-    assert _rows(got.select(*expected.columns)) == _rows(expected)

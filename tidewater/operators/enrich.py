@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import ENTITY_FIELDS, ENTITY_STRUCT
 
@@ -128,7 +129,7 @@ def state_as_of(routed: DataFrame, as_of: Column | str | None = None, retention_
     if as_of is None:
         as_of = routed.agg(F.max("event_time")).first()[0]
         if as_of is None:
-            return routed.sparkSession.createDataFrame([], _enriched_schema(routed))
+            return routed.sparkSession.createDataFrame([], enriched_schema())
     as_of_col = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
     live = routed.filter((F.col("event_time") <= as_of_col)
                          & (F.col("event_time") > as_of_col - F.expr(f"make_dt_interval(0, 0, 0, {retention_s})")))
@@ -140,10 +141,10 @@ def state_as_of(routed: DataFrame, as_of: Column | str | None = None, retention_
     return agg.select(*enriched_row(F.col("user"), _ordered_entities(F.col("entries")), as_of_col))
 
 
-def _enriched_schema(routed: DataFrame):
-    empty = routed.limit(0).groupBy("user_id").agg(F.first("entity").alias("user"),
-                                                    F.collect_list("entity").alias("addresses"))
-    return empty.select(*enriched_row(F.col("user"), F.col("addresses"), F.current_timestamp())).schema
+def enriched_schema() -> T.StructType:
+    """The type of an enrichment row."""
+    text, times = T.StringType(), {"enriched_at": T.TimestampType(), "address_count": T.IntegerType(), "addresses": T.ArrayType(ENTITY_STRUCT)}
+    return T.StructType([T.StructField(c, times.get(c, text)) for c in ENRICHED_COLUMNS])
 
 
 def _bucket_range(t: str, lo_us: int, hi_us: int, width_us: int) -> Column:

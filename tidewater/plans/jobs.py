@@ -12,8 +12,17 @@ flat.  A step or sink runs only when ``enabled`` is true.  No steps means the
 source passes through; no sinks at all means the console.  Unknown types and
 unreadable options are errors raised before any data is read.
 
-A step is any function ``(DataFrame, **options) -> DataFrame``; user-written
-steps are given as the ``type`` itself (a callable) or registered by name.
+User-written parts are given as the ``type`` itself:
+
+* a source ``(SparkSession, options) -> DataFrame``; for a stream it returns a
+  streaming DataFrame of flat columns,
+* a step ``(DataFrame, **options) -> DataFrame``,
+* a sink ``(DataFrame, batch_id, **options)``, which writes a batch once
+  however often it is called with its number; the batch ``sinks.files.TAIL``
+  is replaced each time.
+
+Any data source known to Spark, a registered Python one included, can be used
+as the type ``spark`` with its ``format`` and options.
 """
 
 from __future__ import annotations
@@ -72,16 +81,16 @@ def user_address_enrichment(df: DataFrame, timeout_seconds: int = 30, state_rete
 
 
 def latest_after_quiet(df: DataFrame, timeout_minutes: float = 5, key: str = "user_id",
-                       bucket_seconds: int = 3600) -> DataFrame:
+                       bucket_seconds: int = 3600, time_column: str | None = None,
+                       order_columns: Sequence[str] = POSITION) -> DataFrame:
     """Debounce per key: each burst's last row once the key is quiet for ``timeout_minutes``.
 
     Enrichment rows are ordered by their trigger, other records by
-    ``(event_time, topic, partition, offset)``.
+    ``(time_column, *order_columns)``; the time is ``event_time`` by default.
     """
-    if "trigger_time" in df.columns:
+    time_col, order = time_column or "event_time", tuple(order_columns)
+    if time_column is None and "trigger_time" in df.columns:
         time_col, order = "trigger_time", ("trigger_kind", "trigger_topic", "trigger_partition", "trigger_offset")
-    else:
-        time_col, order = "event_time", POSITION
     return debounce.debounce_latest(df, key, time_col, order, gap_s=float(timeout_minutes) * 60,
                                     bucket_s=bucket_seconds)
 
@@ -141,7 +150,7 @@ def _fused(chosen: list[tuple[Step, dict]]) -> list[tuple[Step, dict]]:
     for step, options in chosen:
         if (step is latest_after_quiet and out and out[-1][0] is user_address_enrichment
                 and options.get("key", "user_id") == "user_id"
-                and options.get("bucket_seconds", 3600) == 3600):
+                and options.get("bucket_seconds", 3600) == 3600 and "time_column" not in options):
             enrichment_options = out.pop()[1]
             out.append((enrichment_then_debounce,
                         {**enrichment_options, "timeout_minutes": options.get("timeout_minutes", 5)}))
@@ -180,7 +189,20 @@ def topic_source(spark: SparkSession, config: Mapping) -> DataFrame:
     return route_entities(stamp_provenance(decoded))
 
 
-SOURCES: dict[str, Callable[[SparkSession, Mapping], DataFrame]] = {"kafka": topic_source}
+def _format_options(config: Mapping) -> tuple[str, dict]:
+    options = dict(config)
+    if not options.get("format"):
+        raise ValueError("a source or sink of type 'spark' needs a format")
+    return options.pop("format"), options
+
+
+def format_source(spark: SparkSession, config: Mapping) -> DataFrame:
+    """Rows of any Spark data source."""
+    kind, options = _format_options(config.get("spark", {}))
+    return spark.read.format(kind).options(**options).load()
+
+
+SOURCES: dict[str, Callable[[SparkSession, Mapping], DataFrame]] = {"kafka": topic_source, "spark": format_source}
 
 
 def public_columns(df: DataFrame) -> list[str]:
@@ -217,18 +239,23 @@ def _console_writer(config: Mapping) -> Callable[[DataFrame, int], object]:
     return lambda df, batch_id: print_rows(df.select(*public_columns(df)))
 
 
-SINKS = {"kafka": _topic_writer, "file": _file_writer, "console": _console_writer}
+def _format_writer(config: Mapping) -> Callable[[DataFrame, int], object]:
+    kind, options = _format_options(config)
+    return lambda df, batch_id: df.select(*public_columns(df)).write.format(kind).options(**options).mode("append").save()
+
+
+SINKS = {"kafka": _topic_writer, "file": _file_writer, "console": _console_writer, "spark": _format_writer}
 
 
 def check_declaration(decl: Mapping) -> None:
     """Raise for unknown source, step or sink types and unreadable settings."""
     source = decl.get("source") or {}
-    if source.get("type") not in SOURCES:
+    if not callable(source.get("type")) and source.get("type") not in SOURCES:
         raise ValueError(f"unknown source type {source.get('type')!r}")
     for spec in decl.get("processors") or []:
         _resolve_step(spec, STEPS)
     for spec in decl.get("sinks") or []:
-        if spec.get("type") not in SINKS:
+        if not callable(spec.get("type")) and spec.get("type") not in SINKS:
             raise ValueError(f"unknown sink type {spec.get('type')!r}")
     pipeline = decl.get("pipeline") or {}
     _int_option(pipeline, "parallelism", 1)
@@ -246,7 +273,8 @@ def run_declaration(spark: SparkSession, decl: Mapping, batch_id: int = 0,
     when it is given.  Results go to every enabled sink, computed once.
     """
     check_declaration(decl)
-    source = SOURCES[decl["source"]["type"]](spark, decl["source"].get("config") or {})
+    kind = decl["source"]["type"]
+    source = (kind if callable(kind) else SOURCES[kind])(spark, decl["source"].get("config") or {})
     if quarantine:
         rejected = distinct_positions(source.filter(F.col("route") == "rejected")).select(
             *POSITION, "key", "value", "event_time", "reason")
@@ -257,7 +285,9 @@ def run_declaration(spark: SparkSession, decl: Mapping, batch_id: int = 0,
 
 
 def _sink_writers(decl: Mapping) -> list[tuple[Mapping, Callable[[DataFrame, int], object]]]:
-    return [(spec, SINKS[spec["type"]](spec.get("config") or {})) for spec in decl.get("sinks") or []]
+    def writer(kind, config: Mapping):
+        return (lambda df, batch_id: kind(df, batch_id, **config)) if callable(kind) else SINKS[kind](config)
+    return [(spec, writer(spec["type"], spec.get("config") or {})) for spec in decl.get("sinks") or []]
 
 
 def _deliver(result: DataFrame, decl: Mapping, batch_id: int) -> None:
@@ -268,28 +298,49 @@ def _deliver(result: DataFrame, decl: Mapping, batch_id: int) -> None:
     fan_out(result, _sink_writers(decl), batch_id)
 
 
+def _reach(step: Step, options: Mapping) -> tuple[float, float] | None:
+    """Seconds that a step's rows look back and ahead in event time; None for steps on single rows."""
+    back = max(_int_option(options, "timeout_seconds", 30), 60 * _int_option(options, "state_retention_minutes", 60))
+    ahead = float(options.get("timeout_minutes", 5)) * 60
+    return {user_address_enrichment: (back, 0), latest_after_quiet: (0, ahead), enrichment_then_debounce: (back, ahead)}.get(step)
+
+
+def _stream_source(spark: SparkSession, decl: Mapping) -> DataFrame:
+    kind, config = decl["source"]["type"], decl["source"].get("config") or {}
+    if callable(kind):
+        return kind(spark, config)
+    if kind == "spark":
+        name, options = _format_options(config.get("spark", {}))
+        return spark.readStream.format(name).options(**options).load()
+    from ..streaming.common import landed_stream
+
+    kafka = config.get("kafka", {})
+    if kafka.get("landed_path"):
+        return landed_stream(spark, kafka["landed_path"], kafka.get("topics", []))
+    return kafka_records(spark, kafka["bootstrap_servers"], kafka.get("topics", []), kafka.get("group_id", "tidewater-consumer"),
+                         streaming=True, starting_offsets=kafka.get("starting_offsets", "latest"))
+
+
 def start_declared_stream(spark: SparkSession, decl: Mapping, folder: str, available_now: bool = False):
     """Run a declared job as a named, restartable stream; returns ``(query, finish)``.
 
     Checkpoints and state live under ``folder``.  The trigger follows the
     declared checkpointing interval (or ``availableNow`` for a bounded catch-up
-    run).  The enrichment followed by its debounce runs as the stateful
-    enrichment stream; a chain of stateless steps runs per micro-batch.
-    ``finish()`` releases what event time still holds back once a bounded
-    input is consumed.
+    run).  ``parallelism`` is the least number of tasks that the job's shuffles
+    are dealt to; a session set to more keeps its number.
+
+    Steps that look only at single rows run on each micro-batch.  With an
+    enrichment or a debounce in the chain, alone or with any steps before and
+    behind it, records first wait until event time has passed them
+    (``streaming.settled``), and ``finish()`` delivers the rows of those that
+    still wait once a bounded input is consumed.
     """
-    from ..streaming.common import landed_stream
-    from ..streaming.entities import EnrichmentStream, deduplicated_positions
+    from ..streaming.entities import deduplicated_positions, quarantine_writer, routed_stream
+    from ..streaming.settled import SettledStream, keyed_state
 
     check_declaration(decl)
-    pipeline = decl.get("pipeline") or {}
-    kafka = (decl["source"].get("config") or {}).get("kafka", {})
-    topics = kafka.get("topics", [])
-    if kafka.get("landed_path"):
-        raw = landed_stream(spark, kafka["landed_path"], topics)
-    else:
-        raw = kafka_records(spark, kafka["bootstrap_servers"], topics, kafka.get("group_id", "tidewater-consumer"),
-                            streaming=True, starting_offsets=kafka.get("starting_offsets", "latest"))
+    pipeline, own_source = decl.get("pipeline") or {}, decl["source"]["type"] != "kafka"
+    records = _stream_source(spark, decl)
     steps = _fused([(_resolve_step(s, STEPS), dict(s.get("config") or {}))
                     for s in decl.get("processors") or [] if enabled(s)])
     checkpointing = pipeline.get("checkpointing") or {}
@@ -299,38 +350,44 @@ def start_declared_stream(spark: SparkSession, decl: Mapping, folder: str, avail
         trigger = {"processingTime": f"{_int_option(checkpointing, 'interval', 5000)} milliseconds"}
     else:
         trigger = {"processingTime": "0 seconds"}
+    partitions = "spark.sql.shuffle.partitions"
+    settings = {partitions: str(max(_int_option(pipeline, "parallelism", 1), int(spark.conf.get(partitions))))}
     name = pipeline.get("name")
-
-    if steps and steps[0][0] is enrichment_then_debounce:
-        if len(steps) > 1:
-            raise ValueError("steps after the enrichment are not supported on a stream")
-        o = steps[0][1]
-        job = EnrichmentStream(spark, folder, reemit_s=_int_option(o, "timeout_seconds", 30),
-                               retention_s=_int_option(o, "state_retention_minutes", 60) * 60,
-                               quiet_s=float(o.get("timeout_minutes", 5)) * 60,
-                               partial=_bool_option(o, "enable_partial_enrichment", True),
-                               deliver=lambda rows, batch_id: _deliver(rows, decl, batch_id))
-        writer = raw.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{folder}/checkpoint")
-        if name:
-            writer = writer.queryName(name)
-        return writer.trigger(**trigger).start(), job.finish
-    if any(step in (user_address_enrichment, latest_after_quiet) for step, _ in steps):
-        raise ValueError("on a stream, the enrichment must be followed directly by its debounce")
-
-    decode = kafka.get("decode", "json")
+    decode = ((decl["source"].get("config") or {}).get("kafka") or {}).get("decode", "json")
+
+    def apply(df: DataFrame, chain: Sequence[tuple[Step, dict]]) -> DataFrame:
+        for step, options in chain:
+            df = df.transform(step, **options)
+        return df
+
+    timed = [i for i, (step, options) in enumerate(steps) if _reach(step, options)]
+    if timed:
+        reach = [_reach(*steps[i]) for i in timed]
+        options = steps[timed[0]][1]
+        time_col = options.get("time_column", "event_time")
+
+        def results(rows: DataFrame, final) -> DataFrame:
+            held = apply(rows, steps[:timed[-1] + 1])
+            return apply(held.filter(final(F.col("trigger_time" if "trigger_time" in held.columns else time_col))), steps[timed[-1] + 1:])
+
+        enriched_first = steps[0][0] in (user_address_enrichment, enrichment_then_debounce)
+        if not own_source:
+            records = routed_stream(records) if enriched_first else route_entities(
+                stamp_provenance(decode_messages(records, decode, keep_flag=True)))
+        job = SettledStream(spark, folder, results, lambda rows, batch_id: _deliver(rows, decl, batch_id),
+                            key=options.get("key", "user_id"), time_col=time_col, back_s=sum(b for b, _ in reach),
+                            ahead_s=sum(a for _, a in reach), passing=None if own_source else F.col("route") == "rejected",
+                            aside=None if own_source else quarantine_writer(f"{folder}/quarantine"))
+        return job.start(records, trigger, name, **settings), job.finish
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        source = route_entities(stamp_provenance(decode_messages(batch, decode, keep_flag=True)))
-        result = source
-        for step, options in steps:
-            result = result.transform(step, **options)
-        _deliver(result, decl, batch_id)
+        source = batch if own_source else route_entities(stamp_provenance(decode_messages(batch, decode, keep_flag=True)))
+        _deliver(apply(source, steps), decl, batch_id)
 
-    writer = (deduplicated_positions(raw).writeStream.foreachBatch(each)
+    writer = ((records if own_source else deduplicated_positions(records)).writeStream.foreachBatch(each)
               .option("checkpointLocation", f"{folder}/checkpoint"))
-    if name:
-        writer = writer.queryName(name)
-    return writer.trigger(**trigger).start(), (lambda: None)
+    with keyed_state(spark, **settings):
+        return (writer.queryName(name) if name else writer).trigger(**trigger).start(), (lambda: None)
 
 
 # The shipped enrichment job: both entity topics, enrichment with a 30 s re-emit and

@@ -10,16 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.enrich import ENRICHED_COLUMNS, enriched_schema
 from ..schemas import ENTITY_FIELDS, POSITION
 from ..session import new_run_folder
 from ..sinks.files import read_committed
+from ..sinks.topics import read_folder_topic
 from ..sources.topics import ENTITY_TOPICS
 from ..streaming import changes as SC
 from ..streaming import entities as SE
 from ..streaming.common import landed_stream, run_until_done
+from ..streaming.settled import SettledStream
 from . import changes as PC
 from . import orders as PO
 from .common import table_path
+from .jobs import decode_enriched
 
 DEBOUNCED_COLUMNS = (*POSITION, *ENTITY_FIELDS, "event_time", "emitted_at")
 
@@ -31,37 +35,44 @@ def run_decode_route_stream(spark: SparkSession, tables: str, folder: str | None
     return SE.read_decode_route(spark, f"{base}/routed", f"{base}/quarantine")
 
 
-def run_debounce_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Debounce the routed records as a stream over the whole landed table.
+def _run_settled(stream: SettledStream, raw: DataFrame) -> None:
+    run_until_done(stream.start(SE.routed_stream(raw)))
+    stream.finish()
 
-    The table is bounded, so its end-of-input heartbeat is landed in the
-    job's control folder up front: it arrives with the data, moves event time
-    past every burst, and the following no-data batch releases the rest.
-    """
+
+def run_debounce_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Debounce the routed records as a stream over the landed table."""
     base = folder or new_run_folder(spark, "debounce-stream")
-    control = f"{base}/control"
-    SE.heartbeat(spark, control)
-    raw = landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS).unionByName(
-        landed_stream(spark, control))
-    run_until_done(SE.start_debounce(raw, f"{base}/debounced", f"{base}/checkpoint"))
+    _run_settled(SE.debounce_stream(spark, base), landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS))
     return read_committed(spark, f"{base}/debounced", SE.DEBOUNCED_SCHEMA).select(*DEBOUNCED_COLUMNS)
 
 
 def run_topic_traffic_hourly_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Hourly traffic per topic computed by a stream with hourly windows and a 24-hour watermark."""
+    """Hourly traffic per topic computed by a stream with a 24-hour watermark."""
     base = folder or new_run_folder(spark, "traffic-stream")
-    control = f"{base}/control"
-    SE.heartbeat(spark, control)
-    raw = landed_stream(spark, table_path(tables, "topic_records")).unionByName(landed_stream(spark, control))
-    run_until_done(SE.start_traffic(raw, f"{base}/hourly", f"{base}/checkpoint"))
+    _run_settled(SE.traffic_stream(spark, base), landed_stream(spark, table_path(tables, "topic_records")))
     return read_committed(spark, f"{base}/hourly", SE.TRAFFIC_SCHEMA)
 
 
 def run_user_address_enrichment_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    job = SE.EnrichmentStream(spark, folder or new_run_folder(spark, "enrichment-stream"))
-    run_until_done(job.start(landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS)))
-    job.finish()
-    return job.read()
+    """The shipped enrichment job as a stream, read back from its topic."""
+    base = folder or new_run_folder(spark, "enrichment-stream")
+    _run_settled(SE.enrichment_stream(spark, base), landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS))
+    return decode_enriched(read_folder_topic(spark, f"{base}/enriched-users")).select(*ENRICHED_COLUMNS, "emitted_at")
+
+
+def run_enrich_history_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Every enrichment row from a stream: the landed records, then the backlog that arrived after them.
+
+    Records of the backlog that are more than a day behind take no part.
+    """
+    base = folder or new_run_folder(spark, "history-stream")
+    stream = SE.enrichment_stream(spark, base, quiet_s=None)
+    # The second run takes up the first one's checkpoint, in which the first table's files are known.
+    for name in ("topic_records", "{topic,late}_records"):
+        run_until_done(stream.start(SE.routed_stream(landed_stream(spark, table_path(tables, name), ENTITY_TOPICS))))
+    stream.finish()
+    return read_committed(spark, f"{base}/history", enriched_schema()).select(*ENRICHED_COLUMNS)
 
 
 def run_enrich_current_upsert_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:

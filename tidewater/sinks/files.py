@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 FORMATS = ("parquet", "json", "csv")
 
+#: The batch number of rows that are not final: writing it again replaces them.
+TAIL = -1
+
 # CSV keeps text exactly: a header line, no trimming of leading or trailing spaces, quoted values
 # may span lines, and null is written as \N so that it stays apart from empty text.
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -38,20 +41,21 @@ def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     if not fs.exists(marker_dir):
         return []
     return sorted(int(s.getPath().getName()) for s in fs.listStatus(marker_dir)
-                  if s.getPath().getName().isdigit())
+                  if s.getPath().getName().removeprefix("-").isdigit())
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> bool:
     """Write ``df`` as batch ``batch_id`` of the sink at ``folder``.
 
-    Returns False, writing nothing, when that batch is already committed.
+    Returns False, writing nothing, when that batch is already committed; only
+    the batch ``TAIL`` is replaced.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown file format {fmt!r}; use one of {FORMATS}")
     spark = df.sparkSession
     fs, marker = _fs(spark, f"{folder}/_commits/{int(batch_id)}")
-    if fs.exists(marker):
+    if fs.exists(marker) and batch_id != TAIL:
         return False
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
