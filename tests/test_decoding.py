@@ -113,3 +113,13 @@ def test_text_to_number(spark):
 def test_nan_text_reads_as_nan(spark):
     row = spark.createDataFrame([("NaN",)], "t string").select(F.isnan(field_as_double("t")).alias("n")).first()
     assert row["n"] is True
+
+
+def test_text_behind_an_object_is_never_dropped(spark):
+    # Texts made up for the test: each tail tries to close what the reader puts around the text.
+    broken = ['{"user_id":"1"},{}]', '{"user_id":"1"},{}] junk', '{"user_id":"1"},{}],[{}', '{"user_id":"1"},"end":"1"}',
+              '{"user_id":"1"},"end":"1"} ]}', '{"user_id":"1"},{}] {"end":"1"}']
+    whole = ['{"user_id":"1","meta":{"a":[{"b":1},{}]}}', '{"user_id":"1","name":"},{}] junk"}\n']
+    rows = decode_messages(_records(spark, broken + whole), "json", keep_flag=True).orderBy("offset").collect()
+    assert [r.is_object for r in rows] == [False] * len(broken) + [True] * len(whole)
+    assert [r.message for r in rows[:len(broken)]] == broken and all(r.user_id == "1" for r in rows[len(broken):])

@@ -47,12 +47,16 @@ def strict_parse(value: str | Column, fields: Sequence[str]) -> tuple[Column, Co
 
     Spark's reader stops after the first JSON value, so the text is read as the
     first element of an array with an empty object behind it: anything after
-    the text's own object breaks the array or changes its length.
+    the text's own object breaks the array or changes its length, unless it
+    closes the array itself.  A text that could do so is also read as a member
+    of an object; nothing closes both.
     """
     v = _as_col(value)
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
     parsed = F.from_json(F.concat(F.lit("["), v, F.lit(",{}]")), schema, _STRICT_OPTIONS)
-    is_object = F.coalesce((F.size(parsed) == 2) & v.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    member = F.from_json(F.concat(F.lit('{"text":'), v, F.lit(',"end":"1"}')), "text string, end string", _STRICT_OPTIONS)
+    whole = F.when(v.rlike(r"(?s)\}[ \t\n\r]*,.*\]"), member["end"] == "1").otherwise(F.lit(True))
+    is_object = F.coalesce((F.size(parsed) == 2) & v.rlike(r"^[ \t\n\r]*\{") & whole, F.lit(False))
     return F.get(parsed, F.lit(0)), is_object
 
 

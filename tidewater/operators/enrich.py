@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import ENTITY_FIELDS, ENTITY_STRUCT
+from .ordering import number_rows
 
 SECOND_US = 1_000_000
 RECORD, TIMER = 0, 1
@@ -91,6 +92,20 @@ def collect_children(routed: DataFrame) -> DataFrame:
             .select("user_id", "addresses", F.size("addresses").alias("address_count")))
 
 
+def collect_by_blocks(addresses: DataFrame, block_s: int = 3600) -> DataFrame:
+    """Each user's address records in order, repeats kept, as ``addresses``; no position is given twice.
+
+    A user's records are sorted per block of time, by many tasks, and the
+    sorted blocks are then put together in the order of their times.
+    """
+    block = F.floor(F.unix_micros("event_time") / (block_s * SECOND_US)).alias("block")
+    entry = F.struct("event_time", "topic", "partition", "offset", "entity")
+    blocks = addresses.groupBy("user_id", block).agg(
+        F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["entity"]).alias("part"))
+    return blocks.groupBy("user_id").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("block", "part"))), lambda b: b["part"])).alias("addresses"))
+
+
 def enriched_row(user: Column, addresses: Column, enriched_at: Column) -> list[Column]:
     """The output row: the user's fields, the list and its size, time and provenance."""
     return [F.lit("enriched").alias("source_type"),
@@ -267,6 +282,56 @@ def enrich_debounced(routed: DataFrame, delay_s: float = 30, retention_s: float
     return kept.select(*_history_columns(retention_s, keep_trigger), emitted.alias("emitted_at"))
 
 
+def enrichment_sizes(routed: DataFrame, delay_s: float = 30, retention_s: float = 3600, reemit: bool = True) -> DataFrame:
+    """``user_id``, ``enriched_at``, ``address_count`` and ``trigger_kind`` of every ``enrich_history`` row, without its lists.
+
+    A running count goes up when an address arrives and down when it expires,
+    so neither records nor lists are carried along, only times.
+    """
+    expiry, w_us = -1, int(retention_s * SECOND_US)
+    r_us, d_us = w_us, int(delay_s * SECOND_US)
+    base = routed.select("user_id", "route", F.unix_micros("event_time").alias("t"), "topic", "partition", "offset")
+
+    def row(kind: int, time: Column, bucket: Column, step: Column) -> Column:
+        # Timers of one instant merge, so they carry no position.
+        place = ([F.lit(""), F.lit(-1), F.lit(-1).cast("bigint")] if kind == TIMER
+                 else [F.col("topic"), F.col("partition"), F.col("offset")])
+        return F.struct(bucket.alias("bucket"), time.alias("t"), F.lit(kind).alias("kind"),
+                        *[p.alias(n) for p, n in zip(place, ("topic", "partition", "offset"))],
+                        ((bucket == F.floor(time / w_us)) & F.lit(kind != expiry)).alias("is_trigger"),
+                        F.when(_is_user() & F.lit(kind == RECORD), time).alias("user_t"), step.alias("step"))
+
+    own, none = F.expr(f"t div {w_us}"), F.lit(0)
+    arrives = F.when(_is_address(), 1).otherwise(0)
+    # An address is counted in every bucket up to the one in which it expires.
+    records = F.transform(_bucket_range("t", 0, r_us, w_us), lambda b: row(RECORD, F.col("t"), b, arrives))
+    expired, timer = F.col("t") + F.lit(r_us), F.col("t") + F.lit(d_us)
+    rows = F.when(_is_address(), F.concat(records, F.array(row(expiry, expired, F.floor(expired / w_us), F.lit(-1))))).otherwise(
+        F.concat(records, F.array(row(TIMER, timer, F.floor(timer / w_us), none))) if reemit else records)
+    order = ["t", "kind", "topic", "partition", "offset"]
+    w = Window.partitionBy("user_id", "bucket").orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    once = (base.select("user_id", F.inline(rows)).withColumn("_same", F.lag(F.struct(*order)).over(w).eqNullSafe(F.struct(*order)))
+            .filter(~F.col("_same")))
+    counted = once.withColumns({"address_count": F.sum("step").over(running), "_user": F.max("user_t").over(running)})
+    return counted.filter(F.col("is_trigger") & (F.col("t") - F.col("_user") < r_us)).select(
+        "user_id", F.timestamp_micros("t").alias("enriched_at"), F.col("address_count").cast("int").alias("address_count"),
+        F.col("kind").alias("trigger_kind"))
+
+
+def enrichment_volume_by_hour(sizes: DataFrame) -> DataFrame:
+    """Per user and hour: rows, address entries, both together, their share of the hour and the user's rank in it."""
+    volume = (sizes.groupBy("user_id", F.date_trunc("hour", "enriched_at").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum("address_count").cast("bigint").alias("address_entries"))
+              .withColumn("entities", F.col("rows") + F.col("address_entries")))
+    totals = volume.groupBy("hour").agg(F.sum("entities").alias("total"))
+    # An hour is ranked in blocks of equal volume and equal first characters of the id, not by one task.
+    block = F.struct(-F.col("entities"), F.substring("user_id", 1, 3))
+    ranked = number_rows(volume, [-F.col("entities"), F.col("user_id")], block, key="hour", out="rank")
+    return ranked.join(totals, "hour").select("user_id", "hour", "rows", "address_entries", "entities",
+                                              (F.col("entities") / F.col("total")).alias("share"), F.col("rank").cast("int").alias("rank"))
+
+
 def timeout_reemit(routed: DataFrame, delay_s: float = 30, retention_s: float = 3600) -> DataFrame:
     """Only the timer-triggered rows of ``enrich_history``."""
     rows = enrich_history(routed, delay_s, retention_s, reemit=True, keep_trigger=True)

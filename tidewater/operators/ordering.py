@@ -67,3 +67,34 @@ def with_neighbour(df: DataFrame, key: str | Sequence[str], order: str, cols: Se
     return (joined.withColumns({f"{prefix}{c}": nb[c] for c in cols})
             .withColumn(f"{prefix}exists", nb.isNotNull())
             .drop("_blk", "_near", "_carry"))
+
+
+def latest_as_of(events: DataFrame, records: DataFrame, key: str, values: Sequence[str], order: Sequence[str],
+                 block_s: int = 3600) -> DataFrame:
+    """Add to each event its key's latest non-null value of each column in ``values``, at or before the event.
+
+    ``events`` and ``records`` have ``key`` and a time ``t`` in microseconds;
+    records of one instant follow ``order`` and count for events of that
+    instant.  Nothing expires.  Each ``(key, block of time)`` is one window; the
+    last values of a block are carried to the key's later blocks through a
+    table with one row per block, so a key's records are split over tasks.
+    """
+    every = {*events.columns, *records.columns}
+    blank = lambda df: [F.lit(None).cast((events if c in events.columns else records).schema[c].dataType).alias(c)
+                        for c in sorted(every - set(df.columns))]
+    both = (records.select("*", *blank(records), F.lit(0).alias("_event"))
+            .unionByName(events.select("*", *blank(events), F.lit(1).alias("_event")))
+            .withColumn("_blk", F.expr(f"t div {int(block_s) * 1_000_000}")))
+    position = F.struct("t", *order)
+    inside = (Window.partitionBy(key, "_blk").orderBy("t", "_event", *order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    near = both.withColumns({f"_{c}": F.last(c, ignorenulls=True).over(inside) for c in values}).filter("_event = 1")
+    edges = both.filter("_event = 0").groupBy(key, "_blk").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in values])
+    # A block with events but no record needs its row too.
+    edges = edges.unionByName(near.select(key, "_blk", *[F.lit(None).cast(both.schema[c].dataType).alias(c) for c in values]).distinct())
+    blocks = edges.groupBy(key, "_blk").agg(*[F.first(c, ignorenulls=True).alias(c) for c in values])
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(key, "_blk", *[F.last(c, ignorenulls=True).over(earlier).alias(f"_carried_{c}") for c in values])
+    joined = near.join(carried, [key, "_blk"], "left")
+    return joined.select(*events.columns, *[F.coalesce(f"_{c}", f"_carried_{c}").alias(c) for c in values])

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ..operators import changes as C
 from ..schemas import POSITION
 from ..session import new_run_folder
-from ..sinks.files import read_committed, write_batch
+from ..sinks.files import committed_batches, read_committed, write_batch
 from ..sinks.keyed_table import KeyedTable
-from ..sources.tables import read_export_by_key_ranges
+from ..sources.tables import key_ranges, read_export_by_key_ranges
 from ..sources.topics import read_landed
 from .common import table_path
 
@@ -25,20 +25,25 @@ def read_users(spark: SparkSession, tables: str, name: str, num_partitions: int
     return read_export_by_key_ranges(spark, table_path(tables, name), "id", num_partitions)
 
 
-def change_records(spark: SparkSession, tables: str) -> DataFrame:
-    return read_landed(spark, table_path(tables, "change_feed"))
+def change_records(spark: SparkSession, tables: str, feed: str = "change_feed") -> DataFrame:
+    return read_landed(spark, table_path(tables, feed))
 
 
-def users_events(spark: SparkSession, tables: str, tables_listed: Sequence[str] = USERS_TABLE) -> DataFrame:
+def users_events(spark: SparkSession, tables: str, tables_listed: Sequence[str] = USERS_TABLE,
+                 feed: str = "change_feed") -> DataFrame:
     """Distinct, flattened change events of the listed tables (tombstones and redeliveries dropped)."""
-    events = C.filter_change_tables(C.decode_change_events(change_records(spark, tables)), tables_listed)
+    events = C.filter_change_tables(C.decode_change_events(change_records(spark, tables, feed)), tables_listed)
     return C.event_columns(C.unique_events(events))
 
 
-def log_order() -> Column:
-    """The order in which events apply: snapshot reads first, then log position."""
+def log_order(restarts: int = 0) -> Column:
+    """The order in which events apply: snapshot reads first, then log position.
+
+    ``restarts`` counts the new snapshots that the log has begun with since the
+    first one; all events behind a new snapshot come after those before it.
+    """
     snapshot = F.col("op") == "r"
-    return F.struct(F.when(snapshot, 0).otherwise(1).alias("phase"),
+    return F.struct((F.when(snapshot, 0).otherwise(1) + F.lit(2 * restarts)).alias("phase"),
                     F.when(~snapshot, F.col("file")).alias("file"),
                     F.when(~snapshot, F.col("pos")).alias("pos"),
                     F.when(~snapshot, F.col("row")).alias("row"),
@@ -50,6 +55,11 @@ def run_table_snapshot(spark: SparkSession, tables: str, table: str = "users_v2"
     return C.table_snapshot(read_users(spark, tables, table, num_partitions))
 
 
+def run_snapshot_key_ranges(spark: SparkSession, tables: str, table: str = "users_v2", ranges: int = 16) -> DataFrame:
+    """Key ranges of similar row counts, by which the table's snapshot can be read in parallel."""
+    return key_ranges(read_users(spark, tables, table).select("id"), "id", ranges)
+
+
 def run_change_capture(spark: SparkSession, tables: str) -> DataFrame:
     return C.change_capture(read_users(spark, tables, "users_v1"), read_users(spark, tables, "users_v2"))
 
@@ -92,11 +102,52 @@ def run_snapshot_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return C.reconcile(read_users(spark, tables, "users_v2"), snap)
 
 
-def merge_change_log(events: DataFrame, target: KeyedTable) -> int:
+def merge_change_log(events: DataFrame, target: KeyedTable, restarts: int = 0) -> int:
     """Upsert and delete the events' rows into ``target`` by id, skipping older positions."""
     return target.merge(events.select("id", F.col("after.name").alias("name"), F.col("after.email").alias("email"),
                                       "op", "file", "pos", "row"),
-                        position=log_order(), deleted=F.col("op") == "d")
+                        position=log_order(restarts), deleted=F.col("op") == "d")
+
+
+def recovered_rows(old: DataFrame, events: DataFrame) -> DataFrame:
+    """What a table missed while its change log lost events, from the log that begins anew with a snapshot.
+
+    ``old`` is the table before the outage, ``events`` the new log alone.  One
+    row per id that differs, or whose new events do not continue from one
+    another (``breaks``), with the position of the id's last new event.  An old
+    row that the new log never mentions was deleted during the outage.
+    """
+    image = F.struct("id", "name", "email")
+    last = events.groupBy("id").agg(F.max_by(F.struct("op", "after", "file", "pos", "row"), log_order()).alias("last"))
+    new = last.select("id", F.when(F.col("last.op") != "d", F.col("last.after")).alias("after"), "last.file", "last.pos", "last.row")
+    breaks = C.continuity_problems(C.sequence_events(events)).groupBy("id").agg(F.count(F.lit(1)).alias("breaks"))
+    both = old.select("id", image.alias("before")).join(new, "id", "full_outer").join(breaks, "id", "left")
+    before, after = F.col("before"), F.col("after")
+    differs = ~(before["name"].eqNullSafe(after["name"]) & before["email"].eqNullSafe(after["email"]))
+    op = (F.when(before.isNull() & after.isNotNull(), "c").when(before.isNotNull() & after.isNull(), "d")
+          .when(before.isNotNull() & differs, "u"))
+    return (both.withColumns({"op": op, "breaks": F.coalesce("breaks", F.lit(0)).cast("bigint")})
+            .filter(F.col("op").isNotNull() | (F.col("breaks") > 0)))
+
+
+def run_changelog_recovery_job(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Bring the users table back in step after an outage of its change log; returns the corrections.
+
+    The table is merged from the old log, then only the corrections are applied
+    to it, deletes included.  Later events of the new log merge as usual.
+    """
+    base = folder or new_run_folder(spark, "users-recovery")
+    table = users_table(spark, f"{base}/users")
+    if not committed_batches(spark, f"{base}/corrections"):
+        merge_change_log(users_events(spark, tables), table)
+        rows = recovered_rows(table.read(), users_events(spark, tables, feed="resumed_feed"))
+        write_batch(rows.select("id", "op", "before", "after", "breaks", "file", "pos", "row"), f"{base}/corrections", 0)
+    image = "struct<id:bigint,name:string,email:string>"
+    stored = read_committed(spark, f"{base}/corrections", f"id bigint, op string, before {image}, after {image}, breaks bigint, "
+                                                          "file string, pos bigint, row int")
+    # A row of the snapshot has no place in the log behind it; a missing row was gone by then.
+    merge_change_log(stored.filter(F.col("op").isNotNull()), table, restarts=1)
+    return stored.select("id", "op", "before", "after", "breaks")
 
 
 def users_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -161,13 +161,16 @@ def run_top_users_by_addresses(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_enrichment_volume_by_user(spark: SparkSession, tables: str) -> DataFrame:
-    history = enrich.enrich_history(entity_stream_input(spark, tables), REEMIT_S, RETENTION_S, keep_trigger=True)
-    return enrich.enrichment_volume_by_user(history)
+    return enrich.enrichment_volume_by_user(enrich.enrichment_sizes(entity_stream_input(spark, tables), REEMIT_S, RETENTION_S))
+
+
+def run_hot_key_enrichment_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """The enrichment's output per user and hour, ranked within the hour."""
+    return enrich.enrichment_volume_by_hour(enrich.enrichment_sizes(entity_stream_input(spark, tables), REEMIT_S, RETENTION_S))
 
 
 def run_address_count_percentiles(spark: SparkSession, tables: str) -> DataFrame:
-    history = enrich.enrich_history(entity_stream_input(spark, tables), REEMIT_S, RETENTION_S)
-    return enrich.address_count_percentiles(history)
+    return enrich.address_count_percentiles(enrich.enrichment_sizes(entity_stream_input(spark, tables), REEMIT_S, RETENTION_S))
 
 
 def run_hot_user_keys(spark: SparkSession, tables: str, threshold: float = 0.01) -> DataFrame:

@@ -121,9 +121,10 @@ def timestamp_enricher_step(df: DataFrame, timestamp_field: str = "processed_tim
     return timestamp_enricher(df, timestamp_field, F.col(clock) if clock else None)
 
 
-def data_validator_step(df: DataFrame, rules: Sequence[Mapping] = ()) -> DataFrame:
-    """Add ``errors`` and ``valid`` from per-field rules."""
-    return data_validator(df, [Rule.of(r) for r in rules])
+def data_validator_step(df: DataFrame, rules: Sequence[Mapping] = (), drop_invalid: bool = False) -> DataFrame:
+    """Add ``errors`` and ``valid`` from per-field rules; with ``drop_invalid`` only valid rows go on."""
+    checked = data_validator(df, [Rule.of(r) for r in rules])
+    return checked.filter("valid") if drop_invalid else checked
 
 
 STEPS: dict[str, Step] = {
@@ -416,12 +417,12 @@ DOCUMENTED_ORDER_JOB = {
         {"type": "json_parser", "enabled": True, "config": {"fields_to_extract": list(ORDER_FIELDS)}},
         {"type": "timestamp_enricher", "enabled": True,
          "config": {"timestamp_field": "processed_time", "format": "ISO_LOCAL_DATE_TIME"}},
-        {"type": "data_validator", "enabled": True, "config": {"rules": [
+        {"type": "data_validator", "enabled": True, "config": {"drop_invalid": True, "rules": [
             {"field": "order_id", "required": True, "min_length": 3},
             {"field": "price", "required": True, "min_value": 0}]}},
     ],
     "sinks": [{"type": "kafka", "enabled": True, "config": {"bootstrap_servers": "kafka:29092",
-                                                           "topic": "validated-orders"}}],
+                                                           "topic": "processed-orders"}}],
 }
 
 

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.json_fields import field_as_double, field_as_int
+from ..operators.ordering import latest_as_of
 from ..operators.validation import (ORDER_FIELDS, ORDER_RULES, data_validator, json_parser, rule_failures,
                                    timestamp_enricher)
 from ..schemas import POSITION
 from ..session import new_run_folder
 from ..sinks.files import read_committed, write_batch
 from ..sources.topics import distinct_positions, read_landed
-from .common import table_path
+from .common import entity_stream_input, table_path
 
 ORDER_TOPICS = ("input-orders",)
 ENRICHED_ORDER_COLUMNS = (*POSITION, *ORDER_FIELDS, "processed_time")
@@ -39,10 +40,10 @@ def parsed_orders(spark: SparkSession, tables: str, fields: Sequence[str] = ORDE
     return json_parser(order_records(spark, tables), fields)
 
 
-def validate_orders(records: DataFrame) -> DataFrame:
-    """Extract, stamp (clock: the record's event_time) and validate order records."""
+def validate_orders(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Extract, stamp (clock: the record's event_time) and validate order records; ``keep`` names more columns to return."""
     stamped = timestamp_enricher(json_parser(records), "processed_time", F.col("event_time"))
-    return data_validator(stamped, ORDER_RULES).select(*VALIDATED_COLUMNS)
+    return data_validator(stamped, ORDER_RULES).select(*VALIDATED_COLUMNS, *keep)
 
 
 def run_json_parser(spark: SparkSession, tables: str, fields: Sequence[str] = ORDER_FIELDS) -> DataFrame:
@@ -110,6 +111,22 @@ def run_order_validation_job(spark: SparkSession, tables: str, output: str | Non
     return read_validated(spark, sink, quarantine)
 
 
+def run_order_customer_enrichment_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every valid order with its customer's profile and address as known when the order was sent.
+
+    Customer ``C17`` is user ``17``.  A later record never changes an order's row.
+    """
+    orders = (validate_orders(order_records(spark, tables), keep=("event_time",)).filter(F.col("valid"))
+              .select(*POSITION, *ORDER_FIELDS, F.col("event_time").alias("order_time"), F.unix_micros("event_time").alias("t")))
+    is_user = F.col("route") == "user"
+    known = entity_stream_input(spark, tables).select(
+        F.concat(F.lit("C"), F.col("user_id")).alias("customer_id"), F.unix_micros("event_time").alias("t"), *POSITION,
+        F.when(is_user, F.struct("email", "name")).alias("user"),
+        F.when(~is_user, F.struct("address_id", "street", "city")).alias("address"))
+    out = latest_as_of(orders, known, "customer_id", ["user", "address"], POSITION)
+    return out.select(*POSITION, *ORDER_FIELDS, "order_time", F.col("user").isNotNull().alias("customer_known"), "user.*", "address.*")
+
+
 def run_file_sink(spark: SparkSession, tables: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
     """Write the valid orders to a new folder in ``fmt`` and read them back."""
     target = path or new_run_folder(spark, f"orders-{fmt}")

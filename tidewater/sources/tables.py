@@ -40,3 +40,29 @@ def read_export_by_key_ranges(spark: SparkSession, path: str, key: str = "id", n
     if num_partitions:
         df = df.repartitionByRange(num_partitions, F.col(key))
     return df
+
+
+def key_ranges(table: DataFrame, key: str = "id", ranges: int = 16) -> DataFrame:
+    """Split a table's distinct integer keys into ranges of similar row counts: ``range, lower, upper, rows``.
+
+    The bounds are quantiles of the keys, so gaps between keys do not matter.
+    ``lower`` is inside the range and ``upper`` is not; the first and the last
+    bound are null, so every possible key lies in one range.  There are no
+    more ranges than rows, and one for an empty table.
+    """
+    count = max(min(ranges, table.count()), 1)
+    # Bounds are off by a hundredth of a range at most.
+    shares = [i / count for i in range(1, count)]
+    bounds = table.select(F.percentile_approx(key, shares, 100 * count)).first()[0] if shares else []
+    bounds = sorted({b + 1 for b in bounds or []})
+    number = sum((F.when(F.col(key) >= b, 1).otherwise(0) for b in bounds), F.lit(1))
+    rows = table.groupBy(number.alias("range")).agg(F.count(F.lit(1)).alias("rows"))
+    limits = [(i, low, high) for i, (low, high) in enumerate(zip([None, *bounds], [*bounds, None]), 1)]
+    listed = table.sparkSession.createDataFrame(limits, "range int, lower bigint, upper bigint")
+    return listed.join(rows, "range", "left").select("range", "lower", "upper", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
+def range_predicates(ranges: DataFrame, key: str = "id") -> list[str]:
+    """One SQL condition per range, for reading a database table by ``predicates``."""
+    sides = lambda r: [f"{key} >= {r.lower}"] * (r.lower is not None) + [f"{key} < {r.upper}"] * (r.upper is not None)
+    return [" AND ".join(sides(r)) or "1 = 1" for r in ranges.orderBy("range").collect()]
