@@ -88,6 +88,11 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return (pd.util.hash_array(np.array(words, dtype=object), categorize=False) >> np.uint64(1)).astype(np.int64)
 
 
+def _seen(part: int, toxic: int) -> int:
+    """A bit for each part and class."""
+    return 1 << (2 * int(part) + int(toxic))
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The different pairs of a word and the one before it, as a hash, by part and class."""
     for batch in batches:
@@ -101,7 +106,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 before[np.cumsum([0, *map(len, lists)])[:-1] % len(word)] = len(names)
                 word, before = np.divmod(np.unique(word * len(hashes) + before), len(hashes))
                 yield pd.DataFrame({"word": np.array(list(names), dtype=object)[word], "before": hashes[before],
-                                    "part": part, "toxic": toxic})
+                                    "seen": _seen(part, toxic)})
 
 
 def _count_spellings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,10 +214,12 @@ def continuation_counts(labelled: DataFrame) -> DataFrame:
     ``toxic_0`` and ``ordinary_0`` count part 0 alone, ``toxic_1`` and
     ``ordinary_1`` both parts.
     """
-    pairs = (labelled.mapInPandas(_count_words, "word binary, before bigint, part int, toxic int")
-             .groupBy("word", "before", "toxic").agg(F.min("part").alias("part")))
+    # Where a pair was seen is one number, so it crosses the network once for both parts and classes.
+    pairs = (labelled.mapInPandas(_count_words, "word binary, before bigint, seen int")
+             .groupBy("word", "before").agg(F.bit_or("seen").alias("seen")))
+    seen_in = lambda y, last: F.col("seen").bitwiseAND(sum(_seen(part, y) for part in range(last + 1))) != 0
     return pairs.groupBy("word").agg(*[
-        F.count(F.when((F.col("toxic") == y) & (F.col("part") <= last), 1)).alias(f"{c}_{last}")
+        F.count(F.when(seen_in(y, last), 1)).alias(f"{c}_{last}")
         for c, y in (("toxic", 1), ("ordinary", 0)) for last in (0, 1)])
 
 
@@ -236,8 +243,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     is 0.  Input columns named like an added one are replaced.
     """
     spark = documents.sparkSession
-    learnt = (labels.filter("toxic in (0, 1)").filter(fold(F.col("doc_id")) != 0)
-              .select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")).distinct())
+    # Stored first, so that their size is known: the texts are only shuffled when the labels are too many to be sent to them.
+    learnt = stored(labels.filter("toxic in (0, 1)").filter(fold(F.col("doc_id")) != 0)
+                    .select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")).distinct(), "learnt-labels")
     texts = documents.select(F.col("doc_id").alias("id"), "text").filter(fold(F.col("id")) != 0)
     # Part 1 is left out of the counts while the logistic model is fitted.
     part = (fold(F.col("id")) == 4).cast("int")
