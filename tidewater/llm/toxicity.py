@@ -43,7 +43,7 @@ FITTED_ROWS = 20_000  # most labelled documents that the logistic model is fitte
 MARKED = 4.0        # log-ratio from which a word counts as marked
 START = b"\x01"     # opens and closes a word
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-_TEXTS_AT_ONCE = 1 << 22  # characters
+_TEXTS_AT_ONCE = 1 << 20  # characters; what a task holds besides grows with their different words
 
 
 def fold(doc_id: Column) -> Column:
