@@ -376,7 +376,7 @@ def start_declared_stream(spark: SparkSession, decl: Mapping, folder: str, avail
             records = routed_stream(records) if enriched_first else route_entities(
                 stamp_provenance(decode_messages(records, decode, keep_flag=True)))
         job = SettledStream(spark, folder, results, lambda rows, batch_id: _deliver(rows, decl, batch_id),
-                            key=options.get("key", "user_id"), time_col=time_col, back_s=sum(b for b, _ in reach),
+                            time_col=time_col, back_s=sum(b for b, _ in reach),
                             ahead_s=sum(a for _, a in reach), passing=None if own_source else F.col("route") == "rejected",
                             aside=None if own_source else quarantine_writer(f"{folder}/quarantine"))
         return job.start(records, trigger, name, **settings), job.finish

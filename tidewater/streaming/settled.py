@@ -4,9 +4,10 @@ A step is time-bounded when its row at an instant depends only on the records
 of its key from ``back_s`` before it to ``ahead_s`` after it: enrichment with
 retention, a debounce, an hourly count.  Event time is cut into spans.  Every
 record waits in Spark's keyed state for each span whose rows can depend on it,
-under its key and that span, until the watermark passes the span; a timer then
-releases it, and the batch step runs over what is released.  Since the
-watermark is the same for all keys, a span is released whole, in one batch.
+until the watermark passes the span; a timer then releases it, and the batch
+step, which does its own grouping, runs over what is released.  The watermark
+is the same everywhere, so a span is released whole, in one batch.  Its records
+can therefore wait under any key: they are dealt evenly, hot users included.
 
 The state is Spark's own (checkpointed, restored and expired with the query),
 so a stopped stream goes on where it was.  At the end of a bounded input,
@@ -53,7 +54,7 @@ def keyed_state(spark: SparkSession, **settings: str):
 
 
 class _Hold(StatefulProcessor):
-    """Holds the records of one (key, span) until event time passes the span."""
+    """Holds one share of a span's records until event time passes the span."""
 
     def __init__(self, schema: T.StructType, span_ms: int, ahead_ms: int):
         self.schema, self.span_ms, self.ahead_ms = schema, span_ms, ahead_ms
@@ -101,11 +102,11 @@ class SettledStream:
     """
 
     def __init__(self, spark: SparkSession, folder: str, results: Results, deliver: Callable[[DataFrame, int], object],
-                 key: str | Column = "user_id", time_col: str = "event_time", back_s: float = 0, ahead_s: float = 0,
+                 time_col: str = "event_time", back_s: float = 0, ahead_s: float = 0,
                  span_s: int = 3600, delay_s: float = 86400, passing: Column | None = None,
                  aside: Callable[[DataFrame, int], object] | None = None):
         self.spark, self.checkpoint, self.results, self.deliver = spark, f"{folder}/checkpoint", results, deliver
-        self.key, self.time_col, self.span_us = F.col(key) if isinstance(key, str) else key, time_col, int(span_s * 1_000_000)
+        self.time_col, self.span_us = time_col, int(span_s * 1_000_000)
         self.back_us, self.ahead_us, self.delay_ms = int(back_s * 1e6), int(ahead_s * 1e6), int(delay_s * 1000)
         self.passing, self.aside = passing, aside
 
@@ -128,9 +129,9 @@ class SettledStream:
         self.schema = records.schema
         held = T.StructType([f for f in waiting.schema if f.name != "_event_time"])
         hold = _Hold(held, self.span_us // 1000, self.ahead_us // 1000)
-        # Records that do not wait have no key in common, so they are dealt by their time.
-        key = F.when(F.col("_span") == PASSING, F.col("_t").cast("string")).otherwise(self.key.cast("string"))
-        released = waiting.withColumn("_key", key).groupBy("_key", "_span").transformWithState(hold, held, "append", "eventTime")
+        partitions = "spark.sql.shuffle.partitions"
+        share = F.pmod(F.xxhash64("_t"), F.lit(int(settings.get(partitions, self.spark.conf.get(partitions)))))
+        released = waiting.withColumn("_share", share).groupBy("_share", "_span").transformWithState(hold, held, "append", "eventTime")
         writer = released.writeStream.foreachBatch(self._write).option("checkpointLocation", self.checkpoint)
         with keyed_state(self.spark, **settings):
             return (writer.queryName(name) if name else writer).trigger(**(trigger or trigger_options())).start()
