@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import corpus_pipeline
+from tidewater.llm import near_copies
 from tidewater.llm.near_copies import drop_near_copies, near_copy_groups
 
 
@@ -64,3 +65,36 @@ def test_large_family_keeps_members_with_a_single_partner(spark):
         texts.append(copy)
     df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.component_id for r in near_copy_groups(df).collect()} == {0}
+
+
+def template_pages(n):
+    """Pages of 146 shingles, 125 of them a template's: no two reach 0.85, any two have 0.75."""
+    return [[f"t{k}" for k in range(129)] + [f"own{i}-{k}" for k in range(21)] for i in range(n)]
+
+
+def test_near_copies_among_pages_of_one_template(spark):
+    pages = template_pages(3000)
+    for i in range(300):  # 136 / 156 = 0.87 with page i, less with all others
+        copy = list(pages[i])
+        copy[20], copy[60] = f"x{i}", f"y{i}"
+        pages.append(copy)
+    df = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
+    got = {r.id: r.component_id for r in near_copy_groups(df).collect()}
+    assert all(got[i] == i for i in range(3000))
+    assert sum(got[3000 + i] == i for i in range(300)) >= 297
+    assert all(got[3000 + i] in (i, 3000 + i) for i in range(300))
+
+
+def test_pages_of_one_template_part(spark, monkeypatch):
+    sent = []
+
+    def counted(nodes, sets, threshold, real=near_copies.small_nodes):
+        small = real(nodes, sets, threshold)
+        sent.append(small.count())
+        return small
+
+    monkeypatch.setattr(near_copies, "small_nodes", counted)
+    for n in (1000, 3000):
+        df = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(template_pages(n))], "doc_id long, text string")
+        assert near_copy_groups(df).filter("not kept").count() == 0
+    assert sent[1] < 8 * sent[0]  # all pairs would be 9 times as many

@@ -9,12 +9,15 @@ of at most ``SMALL`` documents is compared exhaustively on the full sets.
 There are as many trees as it takes to miss a pair at the threshold in all of
 them with a probability of at most ``MISSED``.
 
-Larger nodes hold large groups of very similar documents.  Random blocks of
-their members are compared first, which connects most of a group at a cost
-linear in its size.  An exact join then finds every link that is left between
-different groups: two sets that reach the threshold share one of their rarest
-shingles, so documents with such a shingle in common are compared unless they
-are in one group already.
+Larger nodes hold large groups of near copies, or pages that share a template
+without being near copies.  Random blocks of their members are compared first,
+which connects most of a group at a cost linear in its size.  Then the nodes
+are branched again and again.  Every node chooses one or two hash functions,
+1 / threshold on average, and its documents go down one path for each: a pair
+at the threshold stays together in one branch on average however deep the
+tree, and less similar ones part.  A branch ends when its documents are in one
+group already, or when few enough are outside its largest group to compare
+them with all others.
 
 Equal sets are one document throughout, whatever their number, and join its
 group at the end.
@@ -25,6 +28,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,8 +41,10 @@ from tidewater.llm.storage import read_table, stored
 SHINGLE = 5
 THRESHOLD = 85  # per cent, unless the caller gives another
 MISSED = 1e-5
-DEPTH = 3       # hash functions of each tree, which no other tree uses
+DEPTH = 3       # first branchings of each tree, by hash functions that no other tree uses
 SMALL = 200
+FUNCTIONS = 64  # hash functions that later branchings choose from, at least
+LEVELS = 24     # later branchings; nodes that are still large then are compared block by block
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,43 +130,50 @@ def tree_nodes(sets: DataFrame, trees: int) -> DataFrame:
                   .select("id", F.xxhash64("tree", *path).alias("node")))
 
 
-def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for i, text in zip(batch["id"], batch["text"]):
-            tokens = shingles(text)
-            yield pd.DataFrame({"id": i, "n_shingles": len(tokens), "token": tokens.view(np.int64)})
+def branches(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The next level below ``(node, id, component)``, of the same columns.
 
+    A document goes down one path for each hash function that its node
+    chooses, together with those that have the same least token there.
+    """
+    chance = F.pmod(F.xxhash64("node", F.lit("paths")), F.lit(1 << 20)) / (1 << 20)
+    paths = F.floor(chance + 100 / threshold).cast("int")
+    token = F.get("minima", F.pmod(F.xxhash64("node", "path"), F.size("minima")).cast("int"))
+    return (nodes.select("node", "id", "component", F.explode(F.sequence(F.lit(1), paths)).alias("path"))
+            .join(sets.select("id", "minima"), "id")
+            .select(F.xxhash64("node", "path", token).alias("node"), "id", "component"))
 
-def nodes_between_groups(documents: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
-    """``(node, id)``: nodes in which all pairs meet that reach the threshold and are in different groups.
 
-    ``groups`` has the ``component`` of each ``node`` that has links so far.
-    With shingles in one order for all, two sets that share ``t`` of the
-    larger one's ``n`` have one in common among the first ``n - t + 1`` of each.
-    """
-    tokens = stored(documents.dropDuplicates(["id"]).mapInPandas(_tokens, "id bigint, n_shingles bigint, token bigint"),
-                    "near-tokens")
-    uses = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
-    # Rare shingles come first; those of a single text lead and meet nothing.
-    met = tokens.join(uses, "token").groupBy("id").agg(
-        F.max("n_shingles").alias("n"), F.array_sort(F.collect_list(F.struct("uses", "token"))).alias("met"))
-    first = (F.size("met") + 1 - F.ceil(F.col("n") * threshold / 100)).cast("int")
-    rare = met.filter(first > 0).select("id", F.explode(F.slice("met", F.lit(1), first)["token"]).alias("token"))
-    rare = stored(rare.join(groups, rare["id"] == groups["node"], "left")
-                  .select("token", "id", F.coalesce("component", "id").alias("component")), "near-rare")
-
-    # Members of a shingle's largest group need not meet each other, only the others.
-    per_group = rare.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (per_group.groupBy("token").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
-             .filter("n > largest.n").select("token", F.col("largest.component").alias("largest"),
-                                             F.ceil(F.col("n") / SMALL).cast("int").alias("blocks"),
-                                             F.ceil((F.col("n") - F.col("largest.n")) / SMALL).cast("int").alias("other_blocks")))
-    rows = rare.join(mixed, "token")
+def _between_groups(rows: DataFrame) -> DataFrame:
+    """``(node, id)``: blocks in which every document outside a node's largest group meets all others."""
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    everyone = rows.select("token", block("blocks").alias("i"), each("other_blocks").alias("j"), "id")
-    others = rows.filter("component != largest").select("token", each("blocks").alias("i"), block("other_blocks").alias("j"), "id")
-    return everyone.union(others).select(F.xxhash64("token", "i", "j").alias("node"), "id")
+    everyone = rows.select("node", block("blocks").alias("i"), each("other_blocks").alias("j"), "id")
+    others = rows.filter("component != largest").select("node", each("blocks").alias("i"), block("other_blocks").alias("j"), "id")
+    return everyone.union(others).select(F.xxhash64("node", "i", "j").alias("node"), "id")
+
+
+def small_nodes(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """``(node, id)``: the small nodes that large ones of ``(node, id, component)`` branch into.
+
+    Nodes whose documents are all of one component have no link left to find
+    and end without a comparison.
+    """
+    found = []
+    for level in range(LEVELS + 1):
+        nodes = stored(nodes, "near-branches")
+        per_group = nodes.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+        # Stored, so that a join with a node of very many documents can be split over tasks.
+        mixed = stored(per_group.groupBy("node").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
+                       .filter("n > largest.n")
+                       .select("node", F.col("largest.component").alias("largest"), F.ceil(F.col("n") / SMALL).cast("int").alias("blocks"),
+                               F.ceil((F.col("n") - F.col("largest.n")) / SMALL).cast("int").alias("other_blocks")), "near-mixed")
+        large = mixed.filter("other_blocks > 1")
+        if level == LEVELS or large.isEmpty():
+            found.append(_between_groups(nodes.join(mixed, "node")))
+            return reduce(DataFrame.union, found)
+        found.append(_between_groups(nodes.join(mixed.filter("other_blocks = 1"), "node")))
+        nodes = branches(nodes.join(large.select("node"), "node"), sets, threshold)
 
 
 def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -177,7 +190,8 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     documents = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     trees = _trees(threshold)
-    rows = stored(documents.mapInPandas(lambda batches: _sketches(batches, trees * DEPTH),
+    functions = max(trees * DEPTH, FUNCTIONS)
+    rows = stored(documents.mapInPandas(lambda batches: _sketches(batches, functions),
                                         "id bigint, n_shingles bigint, set_key binary, minima array<int>"), "near-sketches")
     named = rows.filter("n_shingles > 0 and id is not null")
     sets = stored(named.groupBy("set_key").agg(F.min(F.struct("id", "minima")).alias("first"))
@@ -190,10 +204,11 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = stored(tree_nodes(sets.select("id", "minima"), trees), "near-nodes")
     block = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("size") / SMALL))
     groups = components(linked(nodes.select(F.xxhash64("node", block).alias("node"), "id")))
-    crowded = nodes.filter(F.col("size") > SMALL).select("id").distinct()
+    crowded = nodes.filter(F.col("size") > SMALL).select("node", "id")
     if not crowded.isEmpty():
-        left = linked(nodes_between_groups(documents.join(crowded, "id"), groups, threshold))
-        groups = components(left.union(groups))
+        grouped = groups.select(F.col("node").alias("id"), "component")
+        crowded = crowded.join(grouped, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+        groups = components(linked(small_nodes(crowded, sets, threshold)).union(groups))
     of_set = (sets.join(groups, sets["id"] == groups["node"], "left")
               .select("set_key", F.coalesce("component", "id").alias("component_id")))
     found = named.join(of_set, "set_key").select("id", "n_shingles", "component_id")
