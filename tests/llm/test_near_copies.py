@@ -98,3 +98,11 @@ def test_pages_of_one_template_part(spark, monkeypatch):
         df = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(template_pages(n))], "doc_id long, text string")
         assert near_copy_groups(df).filter("not kept").count() == 0
     assert sent[1] < 8 * sent[0]  # all pairs would be 9 times as many
+
+
+def test_filter_of_texts_keeps_all_that_are_asked_for(spark):
+    rows = spark.range(-5000, 5000).selectExpr("id", "'a text' text")
+    asked = spark.range(-5000, 5000, 50)
+    got = {r.id for r in near_copies.likely_among(rows, asked).collect()}
+    assert got >= set(range(-5000, 5000, 50)) and len(got) < 220
+    assert near_copies.likely_among(rows, asked.limit(0)).collect() == []

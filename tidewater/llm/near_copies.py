@@ -44,6 +44,7 @@ MISSED = 1e-5
 DEPTH = 3       # first branchings of each tree, by hash functions that no other tree uses
 SMALL = 200
 FUNCTIONS = 64  # hash functions that later branchings choose from, at least
+WORDS = 1 << 19  # of 64 bits, in the filter of texts to compare: a few MB, whatever the number of documents
 LEVELS = 24     # later branchings; nodes that are still large then are compared block by block
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -176,6 +177,19 @@ def small_nodes(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
         nodes = branches(nodes.join(large.select("node"), "node"), sets, threshold)
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``rows`` whose ``id`` is in ``ids``, and some others.
+
+    Each id sets one bit, so the table sent to all tasks has a fixed size.  The
+    exact join that follows then moves few texts that nothing is compared with.
+    """
+    place = f"pmod(xxhash64(id), {WORDS * 64})"
+    word, bit = F.expr(f"shiftright({place}, 6)"), F.expr(f"cast({place} % 64 as int)")
+    bits = ids.groupBy(word.alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({place} % 64 as int))")).alias("bits"))
+    return (rows.join(F.broadcast(bits), word == F.col("word")).filter(F.getbit("bits", bit) == 1)
+            .select(*rows.columns))
+
+
 def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      threshold: int = THRESHOLD) -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every row of ``documents``.
@@ -198,7 +212,8 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
                   .select("set_key", "first.*"), "near-sets")
 
     def linked(nodes: DataFrame) -> DataFrame:
-        return (stored(_leaves(nodes), "near-leaves").join(documents, "id").select("leaf", "id", "text")
+        leaves = stored(_leaves(nodes), "near-leaves")
+        return (leaves.join(likely_among(documents, leaves), "id").select("leaf", "id", "text")
                 .groupBy("leaf").applyInPandas(lambda leaf: _linked_groups(leaf, threshold), "a bigint, b bigint"))
 
     nodes = stored(tree_nodes(sets.select("id", "minima"), trees), "near-nodes")
