@@ -94,10 +94,10 @@ def test_pages_of_one_template_part(spark, monkeypatch):
         return small
 
     monkeypatch.setattr(near_copies, "small_nodes", counted)
-    for n in (1000, 3000):
+    for n in (1500, 6000):
         df = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(template_pages(n))], "doc_id long, text string")
         assert near_copy_groups(df).filter("not kept").count() == 0
-    assert sent[1] < 8 * sent[0]  # all pairs would be 9 times as many
+    assert sent[1] < 10 * sent[0]  # all pairs would be 16 times as many
 
 
 def test_filter_of_texts_keeps_all_that_are_asked_for(spark):
