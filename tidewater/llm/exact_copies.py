@@ -9,7 +9,8 @@ Blocks grow eightfold, so a text of n bytes needs about log8(n) levels, and
 each level reads only the documents that still share everything before it.
 A level counts its groups with map-side aggregation and joins the counts
 back; a group holding a third of all documents is one row on the counted
-side, and the joined side can be split over many tasks.
+side, and the joined side can be split over many tasks.  The documents are
+read several times, so they should be a stored table.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.membership import mark_likely
 from tidewater.llm.storage import read_table, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -45,17 +47,21 @@ def mark_exact_copies(documents: DataFrame, text: Column, id_col: str = "doc_id"
     columns = [c for c in columns or documents.columns if c not in VERDICT]
     rows = documents.select(F.struct(*columns).alias("doc"), F.col(id_col).alias("id"),
                             F.coalesce(text, F.lit("")).cast("binary").alias("body"))
-    block = F.substring("body", 1, FIRST_BLOCK)
-    heads = rows.groupBy(block.alias("path")).agg(F.count(F.lit(1)).alias("n"))
-    alone = F.col("n") == 1
+    rows = rows.withColumn("path", F.substring("body", 1, FIRST_BLOCK))
+    # Stored, so that a join with very many texts of one beginning can be split over tasks.
+    heads = stored(rows.groupBy("path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("path", F.lit(False).alias("alone")),
+                   "exact-heads")
+    # Most texts begin like no other: they are decided where they are and never moved.
+    rows = mark_likely(rows, "path", heads.select("path"))
+    alone = F.coalesce("alone", F.lit(True))
     first = stored(
-        rows.withColumn("path", block).join(heads, "path").select(
+        rows.filter("likely").join(heads, "path", "left").select(
             "doc", "id", F.monotonically_increasing_id().alias("row"), alone.alias("done"),
             F.when(~alone, F.col("path")).alias("path"),
             F.when(~alone, F.expr(f"substring(body, {FIRST_BLOCK + 1})")).alias("rest")),
         "exact-copies")
-    decided = [first.filter("done").select("doc", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"),
-                                           F.lit(True).alias("kept"))]
+    decided = [part.select("doc", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"))
+               for part in (rows.filter("not likely"), first.filter("done"))]
     open_rows, width = first.filter("not done").drop("done"), FIRST_BLOCK * GROWTH
     while not open_rows.isEmpty():
         level = _split(open_rows, width)
@@ -68,14 +74,16 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     """Split every group of ``rows`` (equal ``path``) by the next ``width`` bytes of ``rest``."""
     rows = rows.withColumns({"block": F.substring("rest", 1, width), "ended": F.octet_length("rest") <= width})
     keys = ["path", "block", "ended"]
-    groups = rows.groupBy(*keys).agg(
+    groups = stored(rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("group_size"),
-        F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("first"))
-    done = F.col("ended") | (F.col("group_size") == 1)
+        F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("first")).filter("group_size > 1"), "exact-groups")
+    alone = F.col("group_size").isNull()
+    done = F.col("ended") | alone
     return stored(
-        rows.join(groups, keys).select(
-            "doc", "id", "row", done.alias("done"), "group_size",
-            F.col("first.id").alias("keep_id"), (F.col("row") == F.col("first.row")).alias("kept"),
+        rows.join(groups, keys, "left").select(
+            "doc", "id", "row", done.alias("done"), F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
+            F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("keep_id"),
+            (alone | (F.col("row") == F.col("first.row"))).alias("kept"),
             # The first row's number names the group from here on.
             F.when(~done, F.col("first.row").cast("string").cast("binary")).alias("path"),
             F.when(~done, F.expr(f"substring(rest, {width + 1})")).alias("rest")),

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
+from tidewater.llm.membership import mark_likely
 from tidewater.llm.storage import read_table, stored
 
 SHINGLE = 5
@@ -44,7 +45,6 @@ MISSED = 1e-5
 DEPTH = 3       # first branchings of each tree, by hash functions that no other tree uses
 SMALL = 200
 FUNCTIONS = 64  # hash functions that later branchings choose from, at least
-WORDS = 1 << 19  # of 64 bits, in the filter of texts to compare: a few MB, whatever the number of documents
 LEVELS = 24     # later branchings; nodes that are still large then are compared block by block
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -178,16 +178,8 @@ def small_nodes(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 
 
 def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """All rows of ``rows`` whose ``id`` is in ``ids``, and some others.
-
-    Each id sets one bit, so the table sent to all tasks has a fixed size.  The
-    exact join that follows then moves few texts that nothing is compared with.
-    """
-    place = f"pmod(xxhash64(id), {WORDS * 64})"
-    word, bit = F.expr(f"shiftright({place}, 6)"), F.expr(f"cast({place} % 64 as int)")
-    bits = ids.groupBy(word.alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({place} % 64 as int))")).alias("bits"))
-    return (rows.join(F.broadcast(bits), word == F.col("word")).filter(F.getbit("bits", bit) == 1)
-            .select(*rows.columns))
+    """All rows of ``rows`` whose ``id`` is in ``ids``, and some others, so that the exact join behind it moves few texts."""
+    return mark_likely(rows, "id", ids.select("id")).filter("likely").select(*rows.columns)
 
 
 def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
