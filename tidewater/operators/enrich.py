@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import ENTITY_FIELDS, ENTITY_STRUCT
+from ..schemas import ENTITY_FIELDS, ENTITY_STRUCT, POSITION
 from .ordering import number_rows
 
 SECOND_US = 1_000_000
@@ -273,13 +273,60 @@ def enrich_debounced(routed: DataFrame, delay_s: float = 30, retention_s: float
     which also holds the first ``quiet_s`` of the next bucket, so enrichment
     and debounce share one exchange and one sort.
     """
-    q_us = int(quiet_s * SECOND_US)
+    kept = _quiet_triggers(routed, delay_s, retention_s, quiet_s, reemit, bucket_s)
+    emitted = F.timestamp_micros(F.col("t") + F.lit(int(quiet_s * SECOND_US)))
+    return kept.select(*_history_columns(retention_s, keep_trigger), emitted.alias("emitted_at"))
+
+
+def _quiet_triggers(routed: DataFrame, delay_s: float, retention_s: float, quiet_s: float, reemit: bool,
+                    bucket_s: float | None = None) -> DataFrame:
+    """The live triggers behind which a user is quiet for ``quiet_s``."""
     live, w = _live_triggers(routed, delay_s, retention_s, reemit, bucket_s, lookahead_s=quiet_s)
     nxt = F.lead("t").over(w)
-    kept = live.withColumn("_next", nxt).filter(
-        F.col("is_own") & (F.col("_next").isNull() | (F.col("_next") - F.col("t") > q_us)))
-    emitted = F.timestamp_micros(F.col("t") + F.lit(q_us))
-    return kept.select(*_history_columns(retention_s, keep_trigger), emitted.alias("emitted_at"))
+    return live.withColumn("_next", nxt).filter(
+        F.col("is_own") & (F.col("_next").isNull() | (F.col("_next") - F.col("t") > int(quiet_s * SECOND_US))))
+
+
+def update_deliveries(routed: DataFrame, delay_s: float = 30, retention_s: float = 3600, quiet_s: float = 60) -> DataFrame:
+    """Which rows of ``enrich_debounced`` carry each user and address record, and since when.
+
+    One row per record with ``published_rows``, ``published_at``, ``delay`` in
+    seconds and ``outcome``: published, suppressed (only rows that the debounce
+    left out carry it) or unmatched (no row does).
+
+    Rows of one user are more than ``quiet_s`` apart, so a span of one retention
+    has few of them, however many records there are.  Records look them up per
+    user and span; a hot user is split over time.
+    """
+    r_us, q_us = int(retention_s * SECOND_US), int(quiet_s * SECOND_US)
+    records = (routed.select(*POSITION, "route", "user_id", "event_time").dropDuplicates(list(POSITION))
+               .withColumn("t", F.unix_micros("event_time")).withColumn("span", F.floor(F.col("t") / r_us)))
+    # A row can carry records of its own span and of the one before.
+    own = F.floor(F.col("t") / r_us)
+    rows = (_quiet_triggers(routed, delay_s, retention_s, quiet_s, True)
+            .select("user_id", F.struct("t", F.col("_user.ut").alias("user_t")).alias("row"), F.explode(F.array(own - 1, own)).alias("span"))
+            .groupBy("user_id", "span").agg(F.array_sort(F.collect_list("row")).alias("rows")))
+    # An address is in some row, published or not, when a user record is less than the retention away.
+    users = records.filter(_is_user()).groupBy("user_id", "span").agg(F.min("t").alias("least"), F.max("t").alias("most"))
+    beside = lambda step: F.struct((F.col("span") + step).alias("span"), F.col("most" if step >= 0 else "least").alias("user_t"))
+    users = (users.select("user_id", F.inline(F.array(beside(-1), beside(0), beside(1))))
+             .groupBy("user_id", "span").agg(F.collect_list("user_t").alias("users")))
+    found = records.join(rows.join(users, ["user_id", "span"], "full_outer"), ["user_id", "span"], "left")
+
+    t = F.col("t")
+    following = F.lead("t").over(Window.partitionBy("user_id", "span", "route").orderBy("t", *POSITION))
+    in_time = F.filter("rows", lambda r: (r["t"] >= t) & (r["t"] - t < r_us))
+    # Of user records of one instant, the last one counts.
+    latest = F.when(~F.coalesce(F.col("_following") == t, F.lit(False)), F.filter("rows", lambda r: r["user_t"] == t))
+    carried = F.transform(F.when(_is_user(), latest).otherwise(in_time), lambda r: r["t"])
+    near_user = _is_user() | F.coalesce(F.exists("users", lambda u: F.abs(u - t) < r_us), F.lit(False))
+    out = found.withColumn("_following", following).withColumn("_carried", carried).withColumn(
+        "published_rows", F.greatest(F.coalesce(F.size("_carried"), F.lit(0)), F.lit(0)).cast("bigint"))
+    at = F.get("_carried", F.lit(0)) + q_us
+    return out.select(
+        *POSITION, "route", "user_id", "event_time",
+        F.when(F.col("published_rows") > 0, "published").when(near_user, "suppressed").otherwise("unmatched").alias("outcome"),
+        "published_rows", F.timestamp_micros(at).alias("published_at"), ((at - t) / SECOND_US).alias("delay"))
 
 
 def enrichment_sizes(routed: DataFrame, delay_s: float = 30, retention_s: float = 3600, reemit: bool = True) -> DataFrame:
