@@ -18,8 +18,10 @@ from tidewater.streaming import changes as SC
 from tidewater.streaming import entities as SE
 from tidewater.sinks.files import read_committed
 from tidewater.streaming.common import landed_stream, make_folder, run_until_done
+from tidewater.streaming.settled import keyed_state
 
 CHUNKS = 6
+T0 = 1_772_409_600  # the first second of the records made up here
 RELAY_SCHEMA = ("id bigint, op string, before struct<id:bigint,name:string,email:string>, "
                 "after struct<id:bigint,name:string,email:string>, key string, value string, "
                 "file string, pos bigint, row int")
@@ -169,3 +171,30 @@ def test_order_validation_stream(spark, tmp_path):
     expected = orders.run_order_validation_job(spark, os.path.join(data_root(), "sf0.001"),
                                                output=str(tmp_path / "batch"))
     assert _rows(got) == _rows(expected)
+
+
+def test_records_wait_in_few_packets(spark, tmp_path):
+    """20,000 records of five and a half hours, made up for the test, and two that come later."""
+    landing = str(tmp_path / "landing")
+
+    def land(ids, seconds):
+        spark.range(ids.start, ids.stop, numPartitions=1).selectExpr(
+            "'user-events' as topic", "0 as partition", "id as offset", "concat('u', id % 100) as key",
+            """concat('{"user_id":"u', id % 100, '","name":"n', id, '"}') as value""",
+            f"timestamp_seconds({T0} + {seconds}) as event_time").write.mode("append").parquet(landing)
+
+    def run():
+        run_until_done(stream.start(SE.routed_stream(landed_stream(spark, landing))))
+
+    stream = SE.traffic_stream(spark, str(tmp_path / "traffic"), delay_s=7200)
+    land(range(20_000), "id")
+    run()
+    with keyed_state(spark):
+        held = (spark.read.format("statestore").option("path", stream.checkpoint).option("stateVarName", "held").load())
+        assert 0 < held.count() < 100
+    # The first of the two is newer than all others; the second is more than two hours behind them.
+    land(range(20_000, 20_002), "if(id = 20000, 32340, 60)")
+    run()
+    stream.finish()
+    hourly = read_committed(spark, f"{tmp_path}/traffic/hourly", SE.TRAFFIC_SCHEMA)
+    assert hourly.agg(F.sum("records")).first()[0] == 20_001
