@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from console import printed
 from tidewater.operators.encoding import encode_records
 from tidewater.operators import enrich
 from tidewater.plans import delivery, jobs, orders
@@ -61,6 +62,15 @@ def test_topic_sink_keys_land_in_one_partition(spark, tmp_path):
     assert back.groupBy("key").agg(F.countDistinct("partition").alias("n")).filter("n > 1").count() == 0
 
 
+def test_every_task_publishes_its_own_rows(spark, tmp_path):
+    rows = spark.range(800, numPartitions=8).selectExpr("cast(id as string) as user_id", "'v' as value")
+    folder = str(tmp_path / "topic")
+    publish_folder(rows, folder, "enriched-users", "user_id")
+    back = read_folder_topic(spark, folder)
+    assert back.select(F.input_file_name()).distinct().count() == 8
+    assert back.select("partition").distinct().count() == 3
+
+
 def test_fan_out_writes_enabled_sinks_once(spark, tmp_path):
     df = spark.createDataFrame([(1,), (2,)], "n int")
     paths = [str(tmp_path / f"s{i}") for i in range(3)]
@@ -83,20 +93,23 @@ def _order_decl(tables, sinks):
     return decl
 
 
-def test_no_sinks_prints_to_console(spark, capsys):
+RUN_ORDERS = "from tidewater.plans import jobs; print(jobs.run_declaration(spark, {!r}).count(), 'rows')"
+
+
+def test_no_sinks_prints_to_console():
     tables = os.path.join(data_root(), "sf0.001")
-    result = jobs.run_declaration(spark, _order_decl(tables, []))
-    assert "order_id" in capsys.readouterr().out
-    assert result.count() > 0
+    out = printed(RUN_ORDERS.format(_order_decl(tables, [])))
+    assert "order_id" in out
+    assert " rows" in out and "\n0 rows" not in out
 
 
-def test_disabled_sinks_get_nothing_and_no_console(spark, tmp_path, capsys):
+def test_disabled_sinks_get_nothing_and_no_console(spark, tmp_path):
     tables = os.path.join(data_root(), "sf0.001")
     path = str(tmp_path / "off")
-    jobs.run_declaration(spark, _order_decl(tables, [{"type": "file", "enabled": False, "config": {"path": path}},
-                                                      {"type": "file", "config": {"path": path}}]))
+    out = printed(RUN_ORDERS.format(_order_decl(tables, [{"type": "file", "enabled": False, "config": {"path": path}},
+                                                         {"type": "file", "config": {"path": path}}])))
     assert committed_batches(spark, path) == []
-    assert "order_id" not in capsys.readouterr().out
+    assert " rows" in out and "order_id" not in out
 
 
 def test_unknown_types_fail_before_running(spark):

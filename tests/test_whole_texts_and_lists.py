@@ -4,6 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from console import printed
 from tidewater.functions.json_fields import field_as_int, strict_fields
 from tidewater.operators.enrich import distinct_in_order, users_without_addresses
 from tidewater.operators.monitoring import approx_distinct_daily
@@ -38,9 +39,18 @@ def test_order_json_holds_null_fields(spark):
     assert '"customer_id":null' in valid_order_json(df).first().value
 
 
-def test_every_row_is_printed(spark, capsys):
+def test_every_row_is_printed():
+    out = printed("from tidewater.sinks.fanout import print_rows; print_rows(spark.range(50))")
+    assert out.count('{"id":') == 50
+
+
+def test_rows_are_printed_without_passing_through_the_driver(spark, monkeypatch):
+    def fetched(*_):
+        raise AssertionError("rows were sent to the driver")
+
+    for name in ("collect", "toLocalIterator", "toPandas", "toArrow"):
+        monkeypatch.setattr(type(spark.range(1)), name, fetched)
     print_rows(spark.range(50))
-    assert capsys.readouterr().out.count('{"id":') == 50
 
 
 def test_a_list_of_200_000_entries_takes_seconds(spark):
