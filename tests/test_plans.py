@@ -2,11 +2,13 @@
 filters and column pruning at the scan, and the enrichment in one exchange."""
 
 import os
+import re
 
 import pytest
 
 from conftest import data_root
 from tidewater.operators import enrich
+from tidewater.operators.backfill import enrichment_corrections
 from tidewater.plans import changes, entities, orders
 from tidewater.plans.common import entity_stream_input
 
@@ -56,3 +58,16 @@ def test_state_filter_reaches_the_scan(spark):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     # The pushed filter list is abbreviated in plan text; its start shows the time bound reached the scan.
     assert "In(topic" in scan and "LessThanOrEqual(event_time" in scan
+
+
+def test_corrections_never_gather_a_whole_user(spark):
+    records = entity_stream_input(spark, os.path.join(data_root(), "sf0.001"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = _plan(enrichment_corrections(records, records))
+    finally:
+        spark.conf.set(limit, before)
+    assert re.search(r"hashpartitioning\(user_id#\d+, span#", plan)
+    assert not re.search(r"hashpartitioning\(user_id#\d+, \d+\)", plan)

@@ -34,8 +34,9 @@ def enrichment_corrections(published: DataFrame, late: DataFrame, delay_s: float
     reach_us, quiet_us = int(max(delay_s, retention_s) * SECOND_US), int(quiet_s * SECOND_US)
     touched = late.select("user_id", _spans("event_time", quiet_us, reach_us)).distinct()
     # What the rows of a touched span depend on; the enrichment drops the copies that lie in several spans.
-    needed = (published.join(late.select("user_id").distinct(), "user_id", "left_semi")
-              .select("*", _spans("event_time", quiet_us, reach_us)).join(touched, ["user_id", "span"], "left_semi").drop("span"))
+    # They are matched per user and span only, so that a busy user is dealt over tasks.
+    needed = (published.select("*", _spans("event_time", quiet_us, reach_us))
+              .join(touched, ["user_id", "span"], "left_semi").drop("span"))
 
     def rows(records: DataFrame, weight: int) -> DataFrame:
         enriched = enrich_debounced(records, delay_s, retention_s, quiet_s).select(*ENRICHED_COLUMNS, "emitted_at")
