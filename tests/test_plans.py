@@ -9,7 +9,7 @@ import pytest
 from conftest import data_root
 from tidewater.operators import enrich
 from tidewater.operators.backfill import enrichment_corrections
-from tidewater.plans import changes, entities, orders
+from tidewater.plans import changes, entities, orders, upkeep
 from tidewater.plans.common import entity_stream_input
 
 BATCH_QUERIES = [
@@ -71,3 +71,8 @@ def test_corrections_never_gather_a_whole_user(spark):
         spark.conf.set(limit, before)
     assert re.search(r"hashpartitioning\(user_id#\d+, span#", plan)
     assert not re.search(r"hashpartitioning\(user_id#\d+, \d+\)", plan)
+
+
+def test_schema_profile_sorts_no_entry_per_member(spark):
+    plan = _plan(upkeep.run_message_schema_profile(spark, os.path.join(data_root(), "sf0.001")))
+    assert re.search(r"first\(types#", plan) and not re.search(r"first\(members#", plan)

@@ -42,14 +42,19 @@ def message_schema_profile(records: DataFrame) -> DataFrame:
     Positions may repeat in ``records``; each counts once.  Only names and types
     are shuffled, not the texts.
     """
-    objects = message_members(records).select(*POSITION, "event_time", "members").dropDuplicates(list(POSITION))
+    # Records are sorted by position here, so they carry one letter per type, not an entry per member.
+    letters = F.create_map(*[F.lit(x) for i, types in enumerate(JSON_TYPES.values()) for t in types for x in (t, "abcdef"[i])])
+    objects = message_members(records).select(
+        *POSITION, "event_time", F.transform("members", lambda m: m["member"]).alias("names"),
+        F.array_join(F.transform("members", lambda m: F.coalesce(letters[m["type"]], F.lit("-"))), "").alias("types"),
+    ).dropDuplicates(list(POSITION))
     # One more entry, without a name, counts the objects themselves.
-    whole = F.array(F.struct(F.lit(None).cast("string").alias("member"), F.lit(None).cast("int").alias("place"),
-                             F.lit(None).cast("string").alias("type")))
-    counts = (objects.select("topic", "event_time", F.inline(F.concat(whole, "members")))
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("member"), F.lit(None).cast("string").alias("type")))
+    members = F.transform("names", lambda n, i: F.struct(n.alias("member"), F.substring("types", i + 1, F.lit(1)).alias("type")))
+    counts = (objects.select("topic", "event_time", F.inline(F.concat(whole, members)))
               .groupBy("topic", "member")
               .agg(F.count(F.lit(1)).alias("records"),
-                   *[F.count_if(F.col("type").isin(types)).alias(name) for name, types in JSON_TYPES.items()],
+                   *[F.count_if(F.col("type") == "abcdef"[i]).alias(name) for i, name in enumerate(JSON_TYPES)],
                    F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")))
     totals = counts.filter(F.col("member").isNull()).select("topic", F.col("records").alias("total"))
     return counts.filter(F.col("member").isNotNull()).join(totals, "topic").select(
