@@ -43,6 +43,7 @@ def test_topic_filter_and_columns_reach_the_scan(spark):
 def test_messages_are_parsed_once(spark):
     plan = _plan(entities.run_route_entities(spark, os.path.join(data_root(), "sf0.001")))
     assert sum(1 for line in plan.splitlines() if "from_json" in line) == 1
+    assert plan.count("from_json(ArrayType") == 1
 
 
 def test_enrichment_and_debounce_share_one_exchange(spark):
