@@ -133,6 +133,12 @@ def test_history_stream_takes_the_backlog_that_is_not_behind(spark, tmp_path):
     assert _rows(streams.run_enrich_history_stream(spark, tables)) == _rows(entities.run_enrich_history(spark, str(tmp_path)))
 
 
+def test_traffic_holds_no_content(spark):
+    """Records that are only counted wait without their text and fields."""
+    raw = spark.read.parquet(os.path.join(data_root(), "sf0.001", "topic_records.parquet"))
+    assert set(SE.counted_stream(raw).columns) == {"topic", "partition", "offset", "event_time", "route", "user_id"}
+
+
 def test_current_upsert_stream(spark, tmp_path, entity_chunks):
     table = SE.CurrentStateTable(spark, str(tmp_path / "current"))
     _two_runs(spark, entity_chunks, str(tmp_path / "in"), table.start)

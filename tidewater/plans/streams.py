@@ -35,29 +35,31 @@ def run_decode_route_stream(spark: SparkSession, tables: str, folder: str | None
     return SE.read_decode_route(spark, f"{base}/routed", f"{base}/quarantine")
 
 
-def _run_settled(stream: SettledStream, raw: DataFrame) -> None:
-    run_until_done(stream.start(SE.routed_stream(raw)))
+def _run_settled(stream: SettledStream, records: DataFrame) -> None:
+    run_until_done(stream.start(records))
     stream.finish()
 
 
 def run_debounce_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Debounce the routed records as a stream over the landed table."""
     base = folder or new_run_folder(spark, "debounce-stream")
-    _run_settled(SE.debounce_stream(spark, base), landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS))
+    raw = landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS)
+    _run_settled(SE.debounce_stream(spark, base), SE.routed_stream(raw))
     return read_committed(spark, f"{base}/debounced", SE.DEBOUNCED_SCHEMA).select(*DEBOUNCED_COLUMNS)
 
 
 def run_topic_traffic_hourly_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Hourly traffic per topic computed by a stream with a 24-hour watermark."""
     base = folder or new_run_folder(spark, "traffic-stream")
-    _run_settled(SE.traffic_stream(spark, base), landed_stream(spark, table_path(tables, "topic_records")))
+    _run_settled(SE.traffic_stream(spark, base), SE.counted_stream(landed_stream(spark, table_path(tables, "topic_records"))))
     return read_committed(spark, f"{base}/hourly", SE.TRAFFIC_SCHEMA)
 
 
 def run_user_address_enrichment_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The shipped enrichment job as a stream, read back from its topic."""
     base = folder or new_run_folder(spark, "enrichment-stream")
-    _run_settled(SE.enrichment_stream(spark, base), landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS))
+    raw = landed_stream(spark, table_path(tables, "topic_records"), ENTITY_TOPICS)
+    _run_settled(SE.enrichment_stream(spark, base), SE.routed_stream(raw))
     return decode_enriched(read_folder_topic(spark, f"{base}/enriched-users")).select(*ENRICHED_COLUMNS, "emitted_at")
 
 
