@@ -18,7 +18,7 @@ from tidewater.streaming import changes as SC
 from tidewater.streaming import entities as SE
 from tidewater.sinks.files import read_committed
 from tidewater.streaming.common import landed_stream, make_folder, run_until_done
-from tidewater.streaming.settled import keyed_state
+from tidewater.streaming.settled import SettledStream, keyed_state
 
 CHUNKS = 6
 T0 = 1_772_409_600  # the first second of the records made up here
@@ -133,6 +133,17 @@ def test_history_stream_takes_the_backlog_that_is_not_behind(spark, tmp_path):
     assert _rows(streams.run_enrich_history_stream(spark, tables)) == _rows(entities.run_enrich_history(spark, str(tmp_path)))
 
 
+def test_a_record_held_for_several_spans_is_released_once(spark, tmp_path):
+    """The step gets one copy of a record, however many of the released spans it waited for."""
+    times = ", ".join(f"timestamp_seconds({T0 + 1800 * i})" for i in range(20))
+    spark.sql(f"select explode(array({times})) as event_time").write.parquet(str(tmp_path / "in"))
+    counts = []
+    job = SettledStream(spark, str(tmp_path / "job"), lambda rows, final: rows, lambda rows, batch_id: counts.append(rows.count()), back_s=7200)
+    run_until_done(job.start(spark.readStream.schema("event_time timestamp").parquet(str(tmp_path / "in"))))
+    job.finish()
+    assert [n for n in counts if n] == [20]
+
+
 def test_traffic_holds_no_content(spark):
     """Records that are only counted wait without their text and fields."""
     raw = spark.read.parquet(os.path.join(data_root(), "sf0.001", "topic_records.parquet"))
