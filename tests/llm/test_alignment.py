@@ -87,3 +87,13 @@ def test_joining_fragments_is_associative():
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         joined = A._finished(parts[0], digest=False)
         assert joined[:4] == whole[:4] and all(np.array_equal(x, y) for x, y in zip(joined[4:], whole[4:]))
+
+
+def test_a_piece_begins_and_ends_with_whole_groups():
+    # Pieces join by putting their groups side by side, so no group is aligned a second time.
+    align = A.Aligner(*FILES)
+    one, two = align(" Fragments meet"), align(" between words")
+    assert one.met and not any(len(x) for x in (*one.head, *one.tail, *two.head, *two.tail))
+    joined, whole = one + two, align(" Fragments meet between words")
+    assert joined.closed == f"{one.closed};{two.closed}" == whole.closed and joined.n_groups == whole.n_groups
+    assert all(np.array_equal(x, y) for x, y in zip(joined.links, whole.links))

@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,22 +47,31 @@ def _arrow(ddl: str) -> list[tuple[str, pa.DataType]]:
     return [(name, types[kind]) for name, kind in map(str.split, ddl.split(", "))]
 
 
+@cache
+def _numerals(bits: int) -> np.ndarray:
+    """All numbers of so many bits as text, so that a token's id is looked up and not spelt each time."""
+    return np.array([*map(str, range(1 << bits))], dtype="S")
+
+
 def groups_text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
     """Groups of the given sizes, spelt ``a1,a2|b1;a3|b2``."""
     a_stops, b_stops = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    words = np.empty(len(a) + len(b), dtype=object)
-    signs = np.full(len(words), ",", dtype=object)
+    ids = np.empty(len(a) + len(b), dtype=np.int64)
     # A group's first tokens stand behind all tokens of the groups before it.
-    words[np.arange(len(a)) + np.repeat(b_stops - b_sizes, a_sizes)] = a
-    words[np.arange(len(b)) + np.repeat(a_stops, b_sizes)] = b
-    signs[a_stops + b_stops - b_sizes - 1] = "|"
-    signs[a_stops + b_stops - 1] = ";"
-    return "".join([f"{w}{s}" for w, s in zip(words.tolist(), signs.tolist())])[:-1]
+    ids[np.arange(len(a)) + np.repeat(b_stops - b_sizes, a_sizes)] = a
+    ids[np.arange(len(b)) + np.repeat(a_stops, b_sizes)] = b
+    words = _numerals(int(ids.max(initial=0)).bit_length())[ids]
+    parts = np.empty(len(ids), dtype=[("word", words.dtype), ("sign", "S1")])
+    parts["word"], signs = words, parts["sign"]
+    signs[:] = b","
+    signs[a_stops + b_stops - b_sizes - 1] = b"|"
+    signs[a_stops + b_stops - 1] = b";"
+    return parts.tobytes().translate(None, b"\0")[:-1].decode()  # shorter words are filled up with zero bytes
 
 
 def counted(pairs: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pair once, with its uses added up."""
-    order = np.argsort(pairs, kind="stable")
+    order = np.argsort(pairs)
     pairs, uses = pairs[order], uses[order]
     first = np.flatnonzero(np.diff(pairs, prepend=-1))
     return pairs[first], np.add.reduceat(uses, first) if len(first) else uses
@@ -69,24 +79,29 @@ def counted(pairs: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def group_links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of ids within groups, as ``a << 32 | b``, with the number of links of each."""
-    group_a, group_b = (np.repeat(np.arange(len(s)), s) for s in (a_sizes, b_sizes))
+    alone_a, alone_b = (np.repeat((a_sizes == 1) & (b_sizes == 1), s) for s in (a_sizes, b_sizes))
+    single = a[alone_a] << 32 | b[alone_b]  # most groups are one token of each
+    group_a, group_b = (np.repeat(np.arange(len(s)), s)[~alone] for s, alone in ((a_sizes, alone_a), (b_sizes, alone_b)))
     # An id that repeats in a group is counted there, so a long group has no more pairs than different ids.
-    (key_a, n_a), (key_b, n_b) = (counted(g << 32 | x, np.ones(len(x), np.int64)) for g, x in ((group_a, a), (group_b, b)))
+    (key_a, n_a), (key_b, n_b) = (counted(g << 32 | x, np.ones(len(x), np.int64))
+                                  for g, x in ((group_a, a[~alone_a]), (group_b, b[~alone_b])))
     kinds = np.bincount(key_b >> 32, minlength=len(b_sizes))
     partners = kinds[key_a >> 32]
     start = (np.cumsum(kinds) - kinds)[key_a >> 32]
     left = np.repeat(np.arange(len(key_a)), partners)
     right = np.arange(len(left)) + np.repeat(start - (np.cumsum(partners) - partners), partners)
     ids = (1 << 32) - 1
-    return counted((key_a[left] & ids) << 32 | key_b[right] & ids, n_a[left] * n_b[right])
+    return counted(np.concatenate([single, (key_a[left] & ids) << 32 | key_b[right] & ids]),
+                   np.concatenate([np.ones(len(single), np.int64), n_a[left] * n_b[right]]))
 
 
 @dataclass
 class Fragment:
     """Aligned tokens of a byte range; ``met`` tells whether both tokenizers end a token at one byte of it.
 
-    Without such a byte all tokens are in the tail.  ``same`` is false when the
-    tokens do not spell the text.
+    Without such a byte all tokens are in the tail.  The head is empty when the
+    range begins where a group ends.  ``same`` is false when the tokens do not
+    spell the text.
     """
 
     head: tuple[np.ndarray, np.ndarray] = (NONE, NONE)
@@ -102,7 +117,7 @@ class Fragment:
     def __add__(self, right: Fragment) -> Fragment:
         between = tuple(np.concatenate(x) for x in zip(self.tail, right.head if right.met else right.tail))
         links, closed, groups = [self.links, right.links], [self.closed, right.closed], self.n_groups + right.n_groups
-        if self.met and right.met:
+        if self.met and right.met and len(between[0]):
             sizes = [np.array([len(x)]) for x in between]
             links, groups = [*links, group_links(*between, *sizes)], groups + 1
             closed.insert(1, groups_text(*between, *sizes))
@@ -112,15 +127,17 @@ class Fragment:
                         self.same and right.same)
 
 
-def fragment(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> Fragment:
-    """Tokens with the byte where each ends, on one scale for both tokenizers."""
+def fragment(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, begins: bool = False) -> Fragment:
+    """Tokens with the byte where each ends, on one scale for both tokenizers; with ``begins`` a group starts with the first ones."""
     common = np.intersect1d(a_ends, b_ends, assume_unique=True)
     if not len(common):
         return Fragment(tail=(a, b), n_a=len(a), n_b=len(b))
     i, j = np.searchsorted(a_ends, common) + 1, np.searchsorted(b_ends, common) + 1
+    if begins:
+        i, j = np.append(0, i), np.append(0, j)
     inner = a[i[0]:i[-1]], b[j[0]:j[-1]], np.diff(i), np.diff(j)
     return Fragment((a[:i[0]], b[:j[0]]), groups_text(*inner), (a[i[-1]:], b[j[-1]:]), True, group_links(*inner),
-                    len(common) - 1, len(a), len(b))
+                    len(i) - 1, len(a), len(b))
 
 
 class Aligner:
@@ -135,23 +152,23 @@ class Aligner:
             self.a_sizes[rank] = len(token)
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
-        self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(pieces)]
+        spelt = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.b_bytes, self.b_sizes = np.array(spelt, dtype=object), np.array([*map(len, spelt)])
 
     def __call__(self, piece: str) -> Fragment:
-        """The fragment of a piece of text, which begins with a space."""
-        a, b = self.a(piece).astype(np.int64), self.b.encode(piece[1:])
-        spelt = [self.b_bytes[i] for i in b]
-        if b"".join(spelt) != piece.encode():  # the byte-level tokens always spell their text
+        """The fragment of a piece of text, which begins with a space and where a group ends."""
+        a, b = self.a(piece).astype(np.int64), np.fromiter(self.b.encode(piece[1:]), dtype=np.int64)
+        if b"".join(self.b_bytes[b].tolist()) != piece.encode():  # the byte-level tokens always spell their text
             return Fragment(same=False)
-        return fragment(a, np.cumsum(self.a_sizes[a]), np.array(b, dtype=np.int64), np.cumsum([*map(len, spelt)]))
+        return fragment(a, np.cumsum(self.a_sizes[a]), b, np.cumsum(self.b_sizes[b]), begins=True)
 
 
 def _finished(part: Fragment, digest: bool) -> tuple:
     """A whole text's values in the order of ``ALIGNED``: its start and its last byte are common ends."""
     if not part.same or not part.n_a:
         return 0, 0, 0, "", NONE, NONE
-    part = Fragment(met=True) + part
+    if len(part.head[0]):
+        part = Fragment(met=True) + part
     return (part.n_a, part.n_b, part.n_groups, hashlib.sha256(part.closed.encode()).hexdigest() if digest else part.closed,
             *part.links)
 
