@@ -31,6 +31,14 @@ def test_larger_tables_are_shuffled_over_more_partitions(spark):
     assert session.conf.get(setting) == "900"
 
 
+def test_large_sizes_of_the_session_are_lowered(spark, tables_small):
+    session = spark.newSession()
+    session.conf.set(READ, "128m")
+    session.conf.set(SHUFFLED, "67108864b")
+    read_landed(session, f"{tables_small}/topic_records.parquet")
+    assert [int(session.conf.get(s)) for s in (READ, SHUFFLED)] == [TASK_BYTES, TASK_BYTES]
+
+
 def test_a_large_row_group_is_dealt_over_tasks(spark, tmp_path):
     """Spark reads a row group in one task, which then must not decode and sort all of it."""
     rows = 6_000
