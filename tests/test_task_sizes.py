@@ -39,6 +39,15 @@ def test_large_sizes_of_the_session_are_lowered(spark, tables_small):
     assert [int(session.conf.get(s)) for s in (READ, SHUFFLED)] == [TASK_BYTES, TASK_BYTES]
 
 
+def test_partitions_that_are_not_put_together_grow_in_number_too(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    shuffle_in_proportion(session, 3)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    shuffle_in_proportion(session, 450)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "900"
+
+
 def test_a_large_row_group_is_dealt_over_tasks(spark, tmp_path):
     """Spark reads a row group in one task, which then must not decode and sort all of it."""
     rows = 6_000
